@@ -39,7 +39,7 @@ def task_column(name: str, kind: str) -> str:
 
 def split_items(c: str | Column) -> Column:
     """Comma-split, trim each item, drop empty items; null gives an empty list."""
-    items = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), F.trim)
+    items = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda x: F.trim(x))
     return F.filter(items, lambda x: x != "")
 
 

@@ -75,7 +75,7 @@ def attach_annotations(
 def untouched_items(annotators: DataFrame, items: DataFrame, labels: DataFrame) -> DataFrame:
     """Items with no stored row for the annotator (all-blank rows count as touched)."""
     pairs = annotator_item_pairs(annotators, items)
-    return pairs.join(labels.select(*KEY), KEY, "left_anti")
+    return pairs.join(labels.select(*KEY), KEY, "left_anti").select("email", *KEY)
 
 
 def incomplete_items(
@@ -84,7 +84,7 @@ def incomplete_items(
     """Items still to label for each annotator: untouched or partly labeled."""
     pairs = annotator_item_pairs(annotators, items)
     done = labels.where(is_complete(list(classification_columns))).select(*KEY)
-    return pairs.join(done, KEY, "left_anti")
+    return pairs.join(done, KEY, "left_anti").select("email", *KEY)
 
 
 def delete_blank_items(labels: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:

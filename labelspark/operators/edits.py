@@ -107,7 +107,7 @@ def cell_winners(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> D
         .select(*CELL, "_w.edit_id", "_w.edited_at", "_w.received_at", "_w.value")
         .withColumn("value", stored_value(tasks))
         .withColumn("cleared", F.col("value") == "")
-        .select(*CELL, "value", "cleared", "edit_id", "edited_at", "received_at")
+        .select(*CELL, "value", "cleared", "edit_id", "edited_at")
     )
 
 

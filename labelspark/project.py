@@ -23,7 +23,7 @@ MAX_SETTINGS_ROWS = 100_000
 
 
 def _split_list(c):
-    return F.filter(F.transform(F.split(F.coalesce(c, F.lit("")), ","), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(F.coalesce(c, F.lit("")), ","), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def project_tasks(settings: DataFrame) -> DataFrame:
