@@ -34,10 +34,17 @@ def next_in_ring(
     group = list(group)
     b = pairs.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
     pend = F.when(F.col(pending), F.col(order))
-    after = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    # Running minimums walk the order backwards, so each row sees only rows
+    # after it: a growing frame that Spark updates in one pass, where a
+    # "1 following .. unbounded following" frame would be recomputed per row.
+    after = (
+        Window.partitionBy(*group, "_bucket")
+        .orderBy(F.col(order).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     within = b.withColumn("_next", F.min(pend).over(after))
     mins = b.groupBy(*group, "_bucket").agg(F.min(pend).alias("_bmin"))
-    later = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = mins.select(
         *group,
         "_bucket",
