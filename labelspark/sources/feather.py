@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import pyarrow.ipc as ipc
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +141,10 @@ def _cast_batch(batch: pa.RecordBatch, target: pa.Schema) -> pa.RecordBatch:
     for arr, field in zip(batch.columns, target):
         if pa.types.is_dictionary(arr.type):
             arr = arr.dictionary_decode()
-        columns.append(arr.cast(field.type, safe=True) if not arr.type.equals(field.type) else arr)
+        if not arr.type.equals(field.type):
+            # Times may lose sub-microsecond digits; integers must not overflow.
+            arr = pc.cast(arr, options=pc.CastOptions(field.type, allow_time_truncate=True))
+        columns.append(arr)
     return pa.RecordBatch.from_arrays(columns, schema=target)
 
 
@@ -190,15 +194,15 @@ def read_file_schema(path: str) -> pa.Schema:
 
 
 class FeatherReader(DataSourceReader):
-    def __init__(self, paths: list[str], schema: StructType, arrow_schema: pa.Schema | None):
+    def __init__(self, paths: list[str], schema: StructType, split_bytes: int = TARGET_SPLIT_BYTES):
         self.paths = paths
         self.spark_schema = schema
-        self.arrow_schema = arrow_schema
+        self.split_bytes = split_bytes
 
     def partitions(self):
         out = []
         for p in self.paths:
-            out.extend(plan_splits(p))
+            out.extend(plan_splits(p, self.split_bytes))
         return out or [FeatherSplit("", 0, 0)]
 
     def read(self, partition: FeatherSplit) -> Iterator[pa.RecordBatch]:
@@ -280,8 +284,6 @@ class FeatherWriter(DataSourceArrowWriter):
         if not self.partition_column:
             yield "", batch
             return
-        import pyarrow.compute as pc
-
         col = batch.column(batch.schema.get_field_index(self.partition_column))
         for value in pc.unique(col).to_pylist():
             mask = pc.is_null(col) if value is None else pc.equal(col, pa.scalar(value, col.type))
@@ -302,7 +304,8 @@ class FeatherWriter(DataSourceArrowWriter):
 class FeatherDataSource(DataSource):
     """``spark.read.format("feather")`` and ``df.write.format("feather")``.
 
-    Read options: ``path`` (a .feather file or a folder).  Write options:
+    Read options: ``path`` (a .feather file or a folder) and ``splitBytes``
+    (about how many bytes one input partition reads).  Write options:
     ``path`` (a folder that holds no dataset yet), ``partitionColumn`` (one
     folder per value) and ``compression`` (lz4, zstd or none).
     """
@@ -324,7 +327,8 @@ class FeatherDataSource(DataSource):
         return spark_schema(read_file_schema(files[0]))
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return FeatherReader(self._paths(), schema, None)
+        split = int(self.options.get("splitBytes", TARGET_SPLIT_BYTES))
+        return FeatherReader(self._paths(), schema, split)
 
     def writer(self, schema: StructType, overwrite: bool) -> FeatherWriter:
         path = self.options.get("path")
@@ -344,7 +348,7 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherDataSource)
 
 
-def read_feather(spark: SparkSession, path: str) -> DataFrame:
+def read_feather(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
     """Load Feather data with the schema stored in the files.
 
     ``path`` is one .feather file or a folder of them; a missing path or a
@@ -352,7 +356,10 @@ def read_feather(spark: SparkSession, path: str) -> DataFrame:
     """
     list_feather_files(path)  # fail fast on bad paths
     register(spark)
-    return spark.read.format("feather").load(path)
+    reader = spark.read.format("feather")
+    if split_bytes:
+        reader = reader.option("splitBytes", str(split_bytes))
+    return reader.load(path)
 
 
 def write_feather(df: DataFrame, path: str, partition_column: str | None = None) -> str | None:
