@@ -472,6 +472,18 @@ def apply_legacy_submissions(spark: SparkSession, d: str) -> DataFrame:
     return legacy_labels(spark, d)
 
 
+def legacy_submission_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Legacy whole-row saves whose class label is outside the vocabulary, each once."""
+    p = project(spark, d)
+    return LG.invalid_submissions(_t(spark, d, "row_submissions"), p.legacy_classes)
+
+
+def review_sample_flag_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """True and false counts and percentages of each flag inside the review sample."""
+    p = project(spark, d)
+    return S.flag_distribution(review_sample(spark, d), p.sample_flags)
+
+
 def legacy_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
     labels = legacy_labels(spark, d)
     per = labels.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("labeled"))
@@ -495,6 +507,11 @@ def import_json_labels(spark: SparkSession, d: str) -> DataFrame:
     return IM.merge_imports(_t(spark, d, "label_imports"))
 
 
+def rejected_label_imports(spark: SparkSession, d: str) -> DataFrame:
+    """Uploads that change nothing: invalid JSON or a top level other than an object."""
+    return IM.rejected_imports(_t(spark, d, "label_imports"))
+
+
 def export_json_labels(spark: SparkSession, d: str) -> DataFrame:
     """Write each annotator's merged labels as JSON records, one folder per
     annotator, and return the files read back."""
