@@ -1,15 +1,17 @@
 """Versioned label snapshots on plain files.
 
-Each save writes a complete new version folder ``v=<number>``; Spark's file
-committer writes ``_SUCCESS`` only after every task's output is in place, so
-a reader takes the newest version that has it and never sees a partial
-write.  Older versions are left untouched: the one before the newest is the
-backup.  One writer per table is assumed.
+Each save writes a complete new version folder ``v=<number>``: the table is
+written to a staging folder, and only after Spark's file committer has
+written ``_SUCCESS`` there is the folder renamed to its version name, so a
+reader takes the newest version that has it and never sees a partial write.
+Older versions are left untouched: the one before the newest is the backup.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,22 +54,35 @@ def save_snapshot(
 ) -> str | None:
     """Write ``df`` as a new complete version; returns its path.
 
-    An empty table is not saved (the current version stays newest) unless
-    ``allow_empty``.  ``version`` names the version explicitly, as a stream
-    does with its batch id, so that a replayed batch rewrites the same
+    The table is computed once: it is written to a staging folder, and the
+    finished folder is renamed to its version name only if it holds rows (or
+    ``allow_empty``).  An empty table is therefore not saved and the current
+    version stays newest.  ``version`` names the version explicitly, as a
+    stream does with its batch id, so that a replayed batch rewrites the same
     version instead of adding one.
     """
-    if not allow_empty and df.isEmpty():
-        return None
     spark = df.sparkSession
+    fs, _, jvm = _fs(spark, root)
+    Path = jvm.org.apache.hadoop.fs.Path
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    if not allow_empty and spark.read.schema(df.schema).parquet(staging).isEmpty():
+        fs.delete(Path(staging), True)  # made by this call, never published
+        return None
     if version is None:
         existing = list_versions(spark, root, finished_only=False)
         version = (existing[-1] + 1) if existing else 1
     path = version_path(root, version)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if fs.exists(Path(path)):
+        # A replayed stream batch: the version was already published from the
+        # same inputs, so it is kept and this call's staging copy dropped.
+        fs.delete(Path(staging), True)
+        return path
+    if not fs.rename(Path(staging), Path(path)):
+        raise OSError(f"could not publish {staging} as {path}")
     return path
 
 

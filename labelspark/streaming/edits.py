@@ -61,9 +61,8 @@ def cell_winner_stream(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]
     )
 
 
-def _row_updates_from_cells(cells: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+def _row_updates_from_cells(flat: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Pivot changed cells to one row per (annotator, item), a struct per task."""
-    flat = cells.select(*E.CELL, F.col("_w.value").alias("value"))
     aggs = [
         F.first(F.when(F.col("task") == t.column, F.struct(F.col("value").alias("v"))), ignorenulls=True).alias(
             t.column
@@ -77,9 +76,9 @@ def _row_updates_from_cells(cells: DataFrame, tasks: Sequence[Task]) -> DataFram
 class LabelStream:
     """Where a label stream keeps its state and output.
 
-    ``root`` holds ``labels/`` (snapshot versions), ``quarantine/`` (one
-    folder per batch), ``reports/<name>/`` (report versions) and
-    ``checkpoints/``.  Running again with the same root resumes where the
+    ``root`` holds ``labels/`` (snapshot versions), ``changes/`` (the cells
+    each batch changed), ``quarantine/`` (one folder per batch),
+    ``reports/<name>/`` (report versions) and ``checkpoints/``.  Running again with the same root resumes where the
     previous run stopped.
     """
 
@@ -94,6 +93,10 @@ class LabelStream:
     def labels_root(self) -> str:
         return f"{self.root}/labels"
 
+    @property
+    def changes_root(self) -> str:
+        return f"{self.root}/changes"
+
     @property
     def quarantine_root(self) -> str:
         return f"{self.root}/quarantine"
@@ -121,8 +124,14 @@ class LabelStream:
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if changed.isEmpty():
-            return
+        # The changed cells feed several actions; they are written once (a
+        # record of what each batch changed) and read back from the files.
+        flat = changed.select(*E.CELL, F.col("_w.value").alias("value"), "_w.edit_id", "_w.edited_at")
+        path = SN.save_snapshot(flat, self.changes_root, version=batch_id, partition_by=())
+        if path is not None:
+            self._save_batch(spark, spark.read.schema(flat.schema).parquet(path), batch_id)
+
+    def _save_batch(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         updates = _row_updates_from_cells(changed, self.tasks)
         item_cols = self.items.select(
             "original_index", *[F.col(c).alias(f"_item_{c}") for c in self.copy_columns]
@@ -131,9 +140,8 @@ class LabelStream:
         base = self._base(spark, before=batch_id)
         applied = [t.column for t in self.tasks]
         folded = E._combine(base, updates, self.tasks, applied, self.copy_columns)
-        path = SN.save_snapshot(folded, self.labels_root, version=batch_id)
-        if path is None:
-            return
+        # Non-empty: it holds at least the rows of the changed cells.
+        path = SN.save_snapshot(folded, self.labels_root, version=batch_id, allow_empty=True)
         saved = spark.read.parquet(path).select(*self.label_columns())
         for name, report in self.reports.items():
             SN.save_snapshot(report(saved), self.report_root(name), version=batch_id, partition_by=(), allow_empty=True)
