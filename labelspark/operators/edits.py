@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import annotator_id, encode_features
+from labelspark.operators.items import lookup_items
 from labelspark.project import Task
 
 CELL = ["annotator_id", "original_index", "task"]
@@ -48,8 +49,10 @@ def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) ->
     that is not null, '' or exactly one of the task's labels).  Identical
     copies of an edit collapse into one row.
     """
-    known = items.select("original_index").distinct().withColumn("_known", F.lit(True))
-    distinct = edits.dropDuplicates(["edit_id"])
+    # Copies of an edit are identical rows, so a plain distinct (hash
+    # aggregation on every column, combined map-side) removes them.
+    distinct = edits.distinct()
+    known = lookup_items(items, edits).withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("_known").isNull(), "unknown_item")
         .when(~_known_task(tasks), "unknown_task")
@@ -101,7 +104,7 @@ def cell_winners(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> D
     win = valid.groupBy(*CELL).agg(
         F.max_by(F.struct("edit_id", "edited_at", "received_at", "value"), _order()).alias("_w")
     )
-    keys = items.select("original_index")
+    keys = lookup_items(items, valid)
     return (
         win.join(keys, "original_index", "left_semi")
         .select(*CELL, "_w.edit_id", "_w.edited_at", "_w.received_at", "_w.value")
@@ -172,9 +175,10 @@ def fold_edits(
     applied = [t.column for t in apply_tasks]
     scoped = edits.where(F.col("task").isin(*applied)) if applied else edits.limit(0)
     updates = row_updates(scoped, apply_tasks)
-    # One join with the items both drops edits of unknown items and fetches the
-    # columns a first touch copies.
-    item_cols = items.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in copy_columns])
+    # One join with the edited items both drops edits of unknown items and
+    # fetches the columns a first touch copies.
+    found = lookup_items(items, _locally_valid(scoped, apply_tasks), copy_columns)
+    item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in copy_columns])
     updates = updates.join(item_cols, "original_index")
     return _combine(labels, updates, tasks, applied, copy_columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelspark.functions.labels import task_column
+from labelspark.operators.common import replicate_small
 from labelspark.project import Task
 
 # Bits Spark's monotonically_increasing_id keeps for the row within a partition.
@@ -105,9 +106,24 @@ def slice_rows(items: DataFrame, start: int, size: int = 1000, key: str = "origi
     return items.where((F.col(key) >= F.lit(start)) & (F.col(key) < F.lit(start + size)))
 
 
+def lookup_items(
+    items: DataFrame, keys: DataFrame, columns: Sequence[str] = (), key: str = "original_index"
+) -> DataFrame:
+    """The items whose key is among ``keys``, with the requested columns.
+
+    The corpus is the largest table by bytes, so it is not shuffled to meet
+    a smaller key set: the distinct keys are counted and, when they are small
+    enough, copied to every scan task, which then keeps only matching rows.
+    A larger key set falls back to a shuffle join.
+    """
+    wanted = keys.select(key).distinct()
+    return items.select(key, *columns).join(replicate_small(wanted), key, "left_semi")
+
+
 def fetch_items(items: DataFrame, positions: DataFrame, key: str = "original_index") -> DataFrame:
     """Items at the given positions, each once; unknown positions give nothing."""
-    return items.join(positions.select(key), key, "left_semi")
+    cols = [c for c in items.columns if c != key]
+    return lookup_items(items, positions, cols, key).select(*items.columns)
 
 
 def dataset_info(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import encode_features
+from labelspark.operators.items import lookup_items
 
 ROW = ["annotator_id", "original_index"]
 
@@ -32,7 +33,7 @@ def _known_class(classes: Sequence[str]):
 def invalid_submissions(submissions: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Submissions with a class label outside the vocabulary, each once, with a reason."""
     return (
-        submissions.dropDuplicates(["submission_id"])
+        submissions.distinct()
         .where(~_known_class(classes))
         .withColumn("reason", F.lit("unknown_label"))
     )
@@ -61,7 +62,7 @@ def apply_submissions(
         ).alias("_s")
     )
     kept = last.where(~F.col("_s.empty"))
-    copies = items.select("original_index", *copy_columns)
+    copies = lookup_items(items, usable, copy_columns)
     return kept.join(copies, "original_index", "left").select(
         *ROW,
         *copy_columns,

@@ -353,14 +353,14 @@ def decode_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    subs = _t(spark, d, "row_submissions").dropDuplicates(["submission_id"])
+    subs = _t(spark, d, "row_submissions").select("submission_id", "label_features").distinct()
     return subs.select("submission_id", L.encode_features("label_features", p.legacy_features).alias("encoded"))
 
 
 def review_item_view(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     labels = resumed(spark, d).drop("text")
-    seg = _t(spark, d, "segments").select("original_index", "text")
+    seg = I.lookup_items(_t(spark, d, "segments"), _t(spark, d, "saved_labels"), ["text"])
     cols = [F.col("annotator_id"), F.col("original_index"), F.col("text")]
     for name, t in zip(["wildfire", "evacuation", "severity"], p.classification):
         label, pos = L.decode_label(t.column, t.labels)

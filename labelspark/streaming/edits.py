@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelspark.functions.labels import annotator_id
 from labelspark.operators import edits as E
+from labelspark.operators.items import lookup_items
 from labelspark.project import Task
 from labelspark.sources import snapshots as SN
 
@@ -133,9 +134,8 @@ class LabelStream:
 
     def _save_batch(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         updates = _row_updates_from_cells(changed, self.tasks)
-        item_cols = self.items.select(
-            "original_index", *[F.col(c).alias(f"_item_{c}") for c in self.copy_columns]
-        )
+        found = lookup_items(self.items, updates, self.copy_columns)
+        item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in self.copy_columns])
         updates = updates.join(item_cols, "original_index")
         base = self._base(spark, before=batch_id)
         applied = [t.column for t in self.tasks]
