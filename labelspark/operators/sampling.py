@@ -75,9 +75,25 @@ def exclude_selected(candidates: DataFrame, selected: DataFrame, key: str = KEY)
     return candidates.join(selected.select(key), key, "left_anti")
 
 
+# Largest sample drawn as a top-k; the final merge of a top-k runs in one task.
+MAX_TOP_K = 100_000
+
+
 def sample_exact(df: DataFrame, n: int, seed: int, stage: int = 1, key: str = KEY) -> DataFrame:
-    """Exactly min(n, rows) distinct rows, uniformly, reproducibly."""
-    return df.orderBy(draw_key(seed, stage, key), F.col(key)).limit(int(n))
+    """Exactly min(n, rows) distinct rows, uniformly, reproducibly.
+
+    Up to ``MAX_TOP_K`` rows this is a top-k on the draw key.  Larger samples
+    number the rows in draw order with the distributed row index and keep
+    the first ``n``, so no single task holds the sample.
+    """
+    order = [draw_key(seed, stage, key), F.col(key)]
+    if n <= MAX_TOP_K:
+        return df.orderBy(*order).limit(int(n))
+    from labelspark.operators.items import with_row_index
+
+    drawn = df.withColumn("_draw", order[0])
+    ranked = with_row_index(drawn, ["_draw", key], name="_rank")
+    return ranked.where(F.col("_rank") < F.lit(int(n))).drop("_draw", "_rank")
 
 
 def sample_threshold(df: DataFrame, fraction: float, seed: int, key: str = KEY, stage: int = 0) -> DataFrame:

@@ -50,12 +50,15 @@ def edit_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def cell_winner_stream(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """The running winner of every cell that has a valid edit."""
-    valid = (
-        edits.where(E._known_task(tasks) & E._label_rule(tasks))
-        .join(items.select("original_index"), "original_index", "left_semi")
-        .withColumn("annotator_id", annotator_id("user_email"))
+def cell_winner_stream(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """The running winner of every cell whose edits pass the task and label checks.
+
+    Whether the item exists is checked per batch when the changed cells are
+    applied (the same lookup fetches what a first touch copies), so the state
+    query joins nothing and never scans the corpus.
+    """
+    valid = edits.where(E._known_task(tasks) & E._label_rule(tasks)).withColumn(
+        "annotator_id", annotator_id("user_email")
     )
     return valid.groupBy(*E.CELL).agg(
         F.max_by(F.struct("value", "edit_id", "edited_at"), F.struct("edited_at", "edit_id")).alias("_w")
@@ -134,6 +137,7 @@ class LabelStream:
 
     def _save_batch(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
         updates = _row_updates_from_cells(changed, self.tasks)
+        # Inner join: cells of items that do not exist are dropped here.
         found = lookup_items(self.items, updates, self.copy_columns)
         item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in self.copy_columns])
         updates = updates.join(item_cols, "original_index")
@@ -158,7 +162,7 @@ class LabelStream:
     def start(self, edits: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
         """Start the fold and the quarantine queries on a streaming DataFrame."""
         fold = (
-            cell_winner_stream(edits, self.items, self.tasks)
+            cell_winner_stream(edits, self.tasks)
             .writeStream.outputMode("update")
             .foreachBatch(self._apply)
             .option("checkpointLocation", f"{self.root}/checkpoints/fold")

@@ -93,6 +93,13 @@ def test_sample_exact(spark, sf001):
     assert len(keys(S.sample_exact(seg, n + 10, 67))) == n
 
 
+def test_large_exact_sample_uses_the_row_index(spark, sf001, monkeypatch):
+    seg = spark.read.parquet(f"{sf001}/segments.parquet").select("original_index")
+    small = keys(S.sample_exact(seg, 300, 67))
+    monkeypatch.setattr(S, "MAX_TOP_K", 10)
+    assert keys(S.sample_exact(seg, 300, 67)) == small
+
+
 def test_threshold_draw_bounds(spark, sf001):
     p = jobs.project(spark, sf001)
     eligible = S.drop_missing_flags(spark.read.parquet(f"{sf001}/segments.parquet"), p.sample_flags)
