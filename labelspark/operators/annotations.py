@@ -87,17 +87,21 @@ def incomplete_items(
     return pairs.join(done, KEY, "left_anti").select("email", *KEY)
 
 
+def delete_annotations(labels: DataFrame, keys: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
+    """Drop the label rows matching ``keys`` on the columns ``on``: by item,
+    by (annotator, item), or every row of an annotator."""
+    return labels.join(keys.select(*on).distinct(), list(on), "left_anti").select(*labels.columns)
+
+
 def delete_blank_items(labels: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
     """Drop label rows of items whose text is null, empty or only white space."""
     blank = items.where(is_blank_text(text_column)).select("original_index")
-    return labels.join(blank, "original_index", "left_anti").select(*labels.columns)
+    return delete_annotations(labels, blank, ["original_index"])
 
 
 def delete_annotators(labels: DataFrame, annotator_keys: DataFrame) -> DataFrame:
     """Drop every row of the given annotators (a reset)."""
-    return labels.join(annotator_keys.select("annotator_id").distinct(), "annotator_id", "left_anti").select(
-        *labels.columns
-    )
+    return delete_annotations(labels, annotator_keys, ["annotator_id"])
 
 
 def inactive_annotators(annotators: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from labelspark.operators.common import scalar
 from labelspark.session import work_root
 
 KEY = "original_index"
-FILL_STAGE_NAME = "fill"
 _UNIT = float(1 << 53)
 
 

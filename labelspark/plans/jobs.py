@@ -44,18 +44,6 @@ THRESHOLD_FRACTION = 0.1
 SLICE_START = 100
 SLICE_SIZE = 1000
 SAVED_ORDER = "file_row"
-STORED_LABEL_COLUMNS = [
-    "original_index",
-    "annotator_id",
-    "datetime",
-    "text",
-    "mentions_wildfire_label",
-    "evacuation_notice_label",
-    "severity_label",
-    "topics_features",
-    "saved_at",
-    "file_row",
-]
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:

@@ -140,3 +140,21 @@ def test_label_records_round_trip(spark, tmp_path):
     back = {(r.annotator_id, r.key): json.loads(r.value_json) for r in LJ.read_label_records(spark, out).collect()}
     assert back == {("u1", "12"): "multi\nline é", ("u1", " 12"): {"label": "x", "n": [1, 2]}, ("u2", "item-3"): None}
     assert LJ.write_label_records(merged.limit(0), str(tmp_path / "none")) is None
+
+
+def test_load_annotations_from_files(spark, tmp_path):
+    from labelspark.sources.label_files import load_annotations
+
+    folder = tmp_path / "labels"
+    a = spark.createDataFrame([("True", ""), ("False", "x")], "a_label string, topics_features string")
+    a.coalesce(1).write.parquet(str(folder / "part1"))
+    b = spark.createDataFrame([("", "y")], "a_label string, topics_features string")
+    b.coalesce(1).write.parquet(str(folder / "part2"))
+    got = sorted(tuple(r) for r in load_annotations(spark, str(folder / "*"), annotator_id="user_1").collect())
+    assert got == [(0, "user_1", "True", ""), (1, "user_1", "False", "x"), (2, "user_1", "", "y")]
+    keyed = spark.createDataFrame(
+        [(5, "u", "first"), (5, "u", "second"), (6, "u", "only")], "original_index long, annotator_id string, a_label string"
+    )
+    keyed.coalesce(1).write.parquet(str(tmp_path / "keyed"))
+    got = sorted(tuple(r) for r in load_annotations(spark, str(tmp_path / "keyed")).collect())
+    assert got == [(5, "u", "first"), (6, "u", "only")]

@@ -186,3 +186,11 @@ def test_quarantine_reasons(spark, tables):
     edits = _edits(spark, [(9, "a_label", "True"), (1, "A_label", "True"), (1, "a_label", "true"), (1, "topics_features", "anything"), (1, "a_label", None)])
     got = {r.edit_id: r.reason for r in E.quarantine_edits(edits.unionByName(edits), items, TASKS).collect()}
     assert got == {0: "unknown_item", 1: "unknown_task", 2: "unknown_label"}
+
+
+def test_delete_by_item_and_by_annotator(spark, tables):
+    labels, _, _ = tables
+    by_item = A.delete_annotations(labels, spark.createDataFrame([(0,), (3,)], "original_index long"), ["original_index"])
+    assert sorted(r.original_index for r in by_item.collect()) == [1, 2, 5]
+    by_person = A.delete_annotations(labels, spark.createDataFrame([(AID,)], "annotator_id string"), ["annotator_id"])
+    assert by_person.count() == 0
