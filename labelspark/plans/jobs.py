@@ -14,6 +14,7 @@ whole-row saves), ``label_imports`` (uploaded JSON label dictionaries),
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ from labelspark.operators import queues as Q
 from labelspark.operators import reports as R
 from labelspark.operators import sampling as S
 from labelspark.project import Project, project_tasks
-from labelspark.session import new_run_dir
+from labelspark.session import new_run_dir, work_root
 from labelspark.sources import feather as FE
 from labelspark.sources import snapshots as SN
 from labelspark.sources.tables import read_table, table_path
@@ -50,6 +51,39 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
+@lru_cache(maxsize=1)
+def _code_stamp() -> str:
+    """A digest of this package's code: state written by other code is not reused."""
+    h = hashlib.sha1()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, dirs, files in sorted(os.walk(root)):
+        dirs.sort()
+        for f in sorted(files):
+            if f.endswith((".py", ".sql")):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+def project_dir(spark: SparkSession, d: str, job: str) -> str:
+    """A stable folder for one job of one project, below the shared work folder.
+
+    Saving again into it adds a version next to the previous one, and a
+    stream started again resumes from its checkpoint.  The folder is keyed by
+    the tables' location and file stamps and by the code, so changed tables
+    or code start afresh.
+    """
+    stamp = [os.path.abspath(d), _code_stamp()]
+    for name in ("segments", "label_edits", "saved_labels", "project_settings"):
+        try:
+            st = os.stat(table_path(d, name))
+            stamp.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+        except OSError:
+            stamp.append(f"{name}:-")
+    digest = hashlib.sha1("|".join(stamp).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(work_root(spark), "projects", digest, job)
+
+
 @lru_cache(maxsize=32)
 def _project_cached(spark: SparkSession, path: str, stamp: tuple) -> Project:
     return Project.from_settings(spark.read.parquet(path))
@@ -433,8 +467,8 @@ def fold_label_edits(spark: SparkSession, d: str) -> DataFrame:
     newest finished snapshot read back.
     """
     p, edits, seg = _edit_inputs(spark, d)
-    root = new_run_dir(spark, "label_snapshots")
-    E.quarantine_edits(edits, seg, p.tasks).write.parquet(f"{root}/quarantine")
+    root = project_dir(spark, d, "fold_label_edits")
+    SN.save_snapshot(E.quarantine_edits(edits, seg, p.tasks), f"{root}/quarantine", partition_by=(), allow_empty=True)
     folded = E.fold_edits(resumed(spark, d), edits, seg, p.tasks)
     SN.save_snapshot(folded, f"{root}/labels")
     latest = SN.latest_snapshot(spark, f"{root}/labels", schema=folded.schema, columns=folded.columns)
@@ -517,7 +551,7 @@ def export_json_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def save_label_snapshot(spark: SparkSession, d: str) -> DataFrame:
     labels = resumed(spark, d)
-    root = new_run_dir(spark, "snapshots")
+    root = project_dir(spark, d, "save_label_snapshot")
     SN.save_snapshot(labels, root)
     latest = SN.latest_snapshot(spark, root, schema=labels.schema, columns=labels.columns)
     return latest if latest is not None else labels.limit(0)

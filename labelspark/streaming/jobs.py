@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from labelspark.operators import reports as R
 from labelspark.operators import queues as Q
 from labelspark.plans import jobs
-from labelspark.session import new_run_dir
 from labelspark.sources.tables import read_table, table_path
 from labelspark.streaming.edits import LabelStream, edit_stream
 
 
-def _label_stream(spark: SparkSession, d: str, reports=None) -> LabelStream:
+def _label_stream(spark: SparkSession, d: str, job: str, reports=None) -> LabelStream:
+    """The job's label stream; running the job again resumes it."""
     p = jobs.project(spark, d)
     return LabelStream(
-        root=new_run_dir(spark, "label_stream"),
+        root=jobs.project_dir(spark, d, job),
         initial=jobs.resumed(spark, d),
         items=read_table(spark, d, "segments"),
         tasks=p.tasks,
@@ -37,13 +37,13 @@ def _run(spark: SparkSession, d: str, stream: LabelStream) -> LabelStream:
 
 def stream_label_edits(spark: SparkSession, d: str) -> DataFrame:
     """The newest label snapshot after every streamed edit is folded in."""
-    stream = _run(spark, d, _label_stream(spark, d))
+    stream = _run(spark, d, _label_stream(spark, d, "stream_label_edits"))
     return stream.current(spark)
 
 
 def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """The quarantine table the stream appended invalid edits to."""
-    stream = _run(spark, d, _label_stream(spark, d))
+    stream = _run(spark, d, _label_stream(spark, d, "stream_edit_quarantine"))
     q = stream.quarantined(spark)
     if q is None:
         from labelspark.operators.edits import quarantine_edits
@@ -53,7 +53,7 @@ def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, d: str, name: str, build) -> DataFrame:
-    stream = _label_stream(spark, d, reports={name: build})
+    stream = _label_stream(spark, d, f"stream_{name}", reports={name: build})
     _run(spark, d, stream)
     return stream.latest_report(spark, name)
 
