@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import annotator_id, is_complete
@@ -19,13 +19,19 @@ from labelspark.operators.common import replicate_small
 KEY = ["annotator_id", "original_index"]
 
 
-def resume_labels(saved: DataFrame, order_col: str = "file_row") -> DataFrame:
+def resume_labels(saved: DataFrame, order_col: str = "file_row", columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the first row per (annotator_id, original_index) in file order.
 
     Aggregates with ``min_by`` so that the choice is partially computed on the
     map side before the shuffle; a key repeated many times costs no more than
-    one row in the shuffle.  Column order is kept.
+    one row in the shuffle.  Column order is kept.  ``columns`` limits the
+    other columns carried: fields inside the aggregated row cannot be pruned
+    by the optimizer, so callers name what they need and the scan reads only
+    that.
     """
+    if columns is not None:
+        keep = [c for c in saved.columns if c in KEY or c in columns or c == order_col]
+        saved = saved.select(*keep)
     others = [c for c in saved.columns if c not in KEY]
     first = saved.groupBy(*KEY).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_row"))
     return first.select(*[F.col(c) if c in KEY else F.col(f"_row.`{c}`").alias(c) for c in saved.columns])
@@ -45,46 +51,64 @@ def annotator_ids(annotators: DataFrame) -> DataFrame:
     return annotators.select("email", annotator_id("email").alias("annotator_id"))
 
 
-def annotator_item_pairs(annotators: DataFrame, items: DataFrame) -> DataFrame:
+def labels_by_item(labels: DataFrame, value: Column) -> DataFrame:
+    """Per item, a map from annotator id to ``value`` of that annotator's row.
+
+    ``labels`` must hold at most one row per (annotator_id, original_index),
+    as resumed labels do, so a map has at most one entry per annotator.
+    """
+    entries = F.collect_list(F.struct(F.col("annotator_id"), value))
+    return labels.groupBy("original_index").agg(F.map_from_entries(entries).alias("_by_annotator"))
+
+
+def annotator_item_pairs(annotators: DataFrame, items: DataFrame, per_item: DataFrame | None = None) -> DataFrame:
     """Every (annotator, item) pair, for views that show each item to everyone.
 
-    The annotator list is replicated to the item partitions when it is small
-    (it is bounded by the people who may log in), so the item side is never
-    shuffled to build the pairs.
+    Optional ``per_item`` rows (from :func:`labels_by_item`) are joined to
+    the items first, so only item-sized tables are shuffled.  The pairs are
+    then made on the map side by replicating the annotator list, which is
+    bounded by the people who may log in and checked before it is copied;
+    the annotators x items output itself is never shuffled.
     """
-    people = annotator_ids(annotators)
+    people = replicate_small(annotator_ids(annotators))
     keys = items.select("original_index")
-    return keys.join(replicate_small(people), how="cross").select("email", "annotator_id", "original_index")
+    if per_item is not None:
+        keys = keys.join(per_item, "original_index", "left")
+    return keys.join(people, how="cross")
+
+
+def _own(column: str = "_by_annotator") -> Column:
+    return F.try_element_at(F.col(column), F.col("annotator_id"))
 
 
 def attach_annotations(
     annotators: DataFrame, items: DataFrame, labels: DataFrame, label_columns: Sequence[str]
 ) -> DataFrame:
     """Each item for each annotator, with that annotator's stored cells and ``touched``."""
-    pairs = annotator_item_pairs(annotators, items)
-    stored = labels.select(*KEY, F.lit(True).alias("_touched"), *[F.col(c) for c in label_columns])
-    return pairs.join(stored, KEY, "left").select(
+    stored = labels_by_item(labels, F.struct(*[F.col(f"`{c}`") for c in label_columns]))
+    pairs = annotator_item_pairs(annotators, items, stored)
+    return pairs.select(
         "email",
         "annotator_id",
         "original_index",
-        F.coalesce("_touched", F.lit(False)).alias("touched"),
-        *label_columns,
+        _own().isNotNull().alias("touched"),
+        *[_own().getField(c).alias(c) for c in label_columns],
     )
 
 
 def untouched_items(annotators: DataFrame, items: DataFrame, labels: DataFrame) -> DataFrame:
     """Items with no stored row for the annotator (all-blank rows count as touched)."""
-    pairs = annotator_item_pairs(annotators, items)
-    return pairs.join(labels.select(*KEY), KEY, "left_anti").select("email", *KEY)
+    pairs = annotator_item_pairs(annotators, items, labels_by_item(labels, F.lit(True)))
+    return pairs.where(_own().isNull()).select("email", *KEY)
 
 
 def incomplete_items(
     annotators: DataFrame, items: DataFrame, labels: DataFrame, classification_columns: Sequence[str]
 ) -> DataFrame:
     """Items still to label for each annotator: untouched or partly labeled."""
-    pairs = annotator_item_pairs(annotators, items)
-    done = labels.where(is_complete(list(classification_columns))).select(*KEY)
-    return pairs.join(done, KEY, "left_anti").select("email", *KEY)
+    done = labels.where(is_complete(list(classification_columns)))
+    pairs = annotator_item_pairs(annotators, items, labels_by_item(done, F.lit(True)))
+    return pairs.where(_own().isNull()).select("email", *KEY)
 
 
 def delete_annotations(labels: DataFrame, keys: DataFrame, on: Sequence[str] = KEY) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import is_complete
-from labelspark.operators.annotations import KEY, annotator_ids, annotator_item_pairs
+from labelspark.operators.annotations import KEY, annotator_ids, annotator_item_pairs, labels_by_item
 from labelspark.operators.items import with_row_index
 
 DEFAULT_BUCKET = 1 << 16
@@ -71,14 +71,11 @@ def next_pending_item(
     complete; with None it is pending only when it has no row at all (the
     legacy rule, where blank rows count as touched).
     """
-    pairs = annotator_item_pairs(annotators, items)
-    if classification_columns is None:
-        done = labels.select(*KEY)
-    else:
-        done = labels.where(is_complete(list(classification_columns))).select(*KEY)
-    flagged = pairs.join(done.withColumn("_done", F.lit(True)), KEY, "left").withColumn(
-        "_pending", F.col("_done").isNull()
-    )
+    done = labels if classification_columns is None else labels.where(is_complete(list(classification_columns)))
+    pairs = annotator_item_pairs(annotators, items, labels_by_item(done, F.lit(True)))
+    flagged = pairs.withColumn(
+        "_pending", F.try_element_at(F.col("_by_annotator"), F.col("annotator_id")).isNull()
+    ).drop("_by_annotator")
     return next_in_ring(flagged, ["email", "annotator_id"], "_pending", bucket_size=bucket_size).select(
         "email", "original_index", "next_index"
     )

@@ -100,9 +100,12 @@ def project(spark: SparkSession, d: str) -> Project:
     return _project_cached(spark, path, stamp)
 
 
-def resumed(spark: SparkSession, d: str) -> DataFrame:
-    """saved_labels with the first row per (annotator_id, original_index) in file order."""
-    return A.resume_labels(_t(spark, d, "saved_labels"), SAVED_ORDER)
+def resumed(spark: SparkSession, d: str, columns: list[str] | None = None) -> DataFrame:
+    """saved_labels with the first row per (annotator_id, original_index) in file order.
+
+    ``columns`` names the non-key columns a job needs (default: all).
+    """
+    return A.resume_labels(_t(spark, d, "saved_labels"), SAVED_ORDER, columns)
 
 
 def _class_columns(p: Project) -> list[str]:
@@ -307,41 +310,43 @@ def resume_saved_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def item_completeness(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    return A.with_completeness(resumed(spark, d), _class_columns(p)).select("annotator_id", "original_index", "complete")
+    labels = resumed(spark, d, _class_columns(p))
+    return A.with_completeness(labels, _class_columns(p)).select("annotator_id", "original_index", "complete")
 
 
 def attach_annotations(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     return A.attach_annotations(
-        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d), p.label_columns
+        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, p.label_columns), p.label_columns
     )
 
 
 def untouched_items(spark: SparkSession, d: str) -> DataFrame:
-    return A.untouched_items(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d))
+    return A.untouched_items(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, []))
 
 
 def incomplete_items(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     return A.incomplete_items(
-        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d), _class_columns(p)
+        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, _class_columns(p)), _class_columns(p)
     )
 
 
 def next_pending_item(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     return Q.next_pending_item(
-        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d), _class_columns(p)
+        _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, _class_columns(p)), _class_columns(p)
     )
 
 
 def next_untouched_item(spark: SparkSession, d: str) -> DataFrame:
-    return Q.next_pending_item(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d), None)
+    return Q.next_pending_item(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, []), None)
 
 
 def annotator_work_queue(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    return Q.work_queue(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d), _class_columns(p))
+    labels = resumed(spark, d, _class_columns(p))
+    return Q.work_queue(_t(spark, d, "annotators"), _t(spark, d, "segments"), labels, _class_columns(p))
 
 
 def delete_item_labels(spark: SparkSession, d: str) -> DataFrame:
@@ -381,7 +386,7 @@ def encode_features(spark: SparkSession, d: str) -> DataFrame:
 
 def review_item_view(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    labels = resumed(spark, d).drop("text")
+    labels = resumed(spark, d, p.label_columns)
     seg = I.lookup_items(_t(spark, d, "segments"), _t(spark, d, "saved_labels"), ["text"])
     cols = [F.col("annotator_id"), F.col("original_index"), F.col("text")]
     for name, t in zip(["wildfire", "evacuation", "severity"], p.classification):
@@ -396,24 +401,24 @@ def review_item_view(spark: SparkSession, d: str) -> DataFrame:
 
 
 def labeling_progress(spark: SparkSession, d: str) -> DataFrame:
-    return R.labeling_progress(_t(spark, d, "annotators"), resumed(spark, d), _t(spark, d, "segments"))
+    return R.labeling_progress(_t(spark, d, "annotators"), resumed(spark, d, []), _t(spark, d, "segments"))
 
 
 def completion_progress(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     return R.completion_progress(
-        _t(spark, d, "annotators"), resumed(spark, d), _t(spark, d, "segments"), _class_columns(p)
+        _t(spark, d, "annotators"), resumed(spark, d, _class_columns(p)), _t(spark, d, "segments"), _class_columns(p)
     )
 
 
 def class_distribution(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    return R.class_distribution(resumed(spark, d), _class_columns(p))
+    return R.class_distribution(resumed(spark, d, _class_columns(p)), _class_columns(p))
 
 
 def feature_distribution(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
-    return R.feature_distribution(resumed(spark, d), _feature_column(p))
+    return R.feature_distribution(resumed(spark, d, [_feature_column(p)]), _feature_column(p))
 
 
 # ------------------------------------------------------------------- edits
@@ -444,20 +449,24 @@ def edit_backlog_by_annotator(spark: SparkSession, d: str) -> DataFrame:
     return E.edit_backlog(edits, seg, p.tasks)
 
 
+def _fold_base(spark: SparkSession, d: str, p: Project) -> DataFrame:
+    return resumed(spark, d, ["datetime", "text", *p.label_columns])
+
+
 def upsert_classifications(spark: SparkSession, d: str) -> DataFrame:
     p, edits, seg = _edit_inputs(spark, d)
-    return E.fold_edits(resumed(spark, d), edits, seg, p.tasks, apply_tasks=p.classification)
+    return E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks, apply_tasks=p.classification)
 
 
 def upsert_features(spark: SparkSession, d: str) -> DataFrame:
     p, edits, seg = _edit_inputs(spark, d)
-    return E.fold_edits(resumed(spark, d), edits, seg, p.tasks, apply_tasks=p.features)
+    return E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks, apply_tasks=p.features)
 
 
 def current_labels(spark: SparkSession, d: str) -> DataFrame:
     """Saved labels with every valid edit folded in (not written)."""
     p, edits, seg = _edit_inputs(spark, d)
-    return E.fold_edits(resumed(spark, d), edits, seg, p.tasks)
+    return E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks)
 
 
 def fold_label_edits(spark: SparkSession, d: str) -> DataFrame:
@@ -469,7 +478,7 @@ def fold_label_edits(spark: SparkSession, d: str) -> DataFrame:
     p, edits, seg = _edit_inputs(spark, d)
     root = project_dir(spark, d, "fold_label_edits")
     SN.save_snapshot(E.quarantine_edits(edits, seg, p.tasks), f"{root}/quarantine", partition_by=(), allow_empty=True)
-    folded = E.fold_edits(resumed(spark, d), edits, seg, p.tasks)
+    folded = E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks)
     SN.save_snapshot(folded, f"{root}/labels")
     latest = SN.latest_snapshot(spark, f"{root}/labels", schema=folded.schema, columns=folded.columns)
     return latest if latest is not None else folded.limit(0)

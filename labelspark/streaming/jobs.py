@@ -22,7 +22,7 @@ def _label_stream(spark: SparkSession, d: str, job: str, reports=None) -> LabelS
     p = jobs.project(spark, d)
     return LabelStream(
         root=jobs.project_dir(spark, d, job),
-        initial=jobs.resumed(spark, d),
+        initial=jobs.resumed(spark, d, ["datetime", "text", *p.label_columns]),
         items=read_table(spark, d, "segments"),
         tasks=p.tasks,
         reports=reports or {},
