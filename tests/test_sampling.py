@@ -124,3 +124,12 @@ def test_review_sample_laws(spark, sf001):
     assert [r.original_index for r in by_pos] == sorted(r.original_index for r in rows)
     for f, m in zip(p.sample_flags, p.sample_minimums):
         assert sum(1 for r in rows if r[f]) >= min(m, eligible.where(F.col(f)).count())
+
+
+def test_review_sample_written_as_feather_reads_back_exactly(spark, odd):
+    from compare import spark_rows
+
+    written = jobs.draw_review_sample(spark, odd)
+    drawn = jobs.review_sample(spark, odd)
+    assert written.dtypes == drawn.dtypes
+    assert sorted(spark_rows(written)) == sorted(spark_rows(drawn))
