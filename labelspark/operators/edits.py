@@ -41,17 +41,7 @@ def _known_task(tasks: Sequence[Task]):
     return F.col("task").isin(*[t.column for t in tasks]) if tasks else F.lit(False)
 
 
-def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Distinct edits with ``annotator_id`` and ``reason`` (null when valid).
-
-    Reasons, in order: unknown_item (no such original_index), unknown_task
-    (not exactly a task column) and unknown_label (a classification value
-    that is not null, '' or exactly one of the task's labels).  Identical
-    copies of an edit collapse into one row.
-    """
-    # Copies of an edit are identical rows, so a plain distinct (hash
-    # aggregation on every column, combined map-side) removes them.
-    distinct = edits.distinct()
+def _with_reason(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     known = lookup_items(items, edits).withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("_known").isNull(), "unknown_item")
@@ -59,16 +49,32 @@ def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) ->
         .when(~_label_rule(tasks), "unknown_label")
     )
     return (
-        distinct.join(known, "original_index", "left")
+        edits.join(known, "original_index", "left")
         .withColumn("reason", reason)
         .withColumn("annotator_id", annotator_id("user_email"))
         .drop("_known")
     )
 
 
+def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Distinct edits with ``annotator_id`` and ``reason`` (null when valid).
+
+    Reasons, in order: unknown_item (no such original_index), unknown_task
+    (not exactly a task column) and unknown_label (a classification value
+    that is not null, '' or exactly one of the task's labels).  Copies of an
+    edit are identical rows, so a plain distinct (hash aggregation on every
+    column, combined map-side) collapses them into one.
+    """
+    return _with_reason(edits.distinct(), items, tasks)
+
+
 def quarantine_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Edits that cannot be applied, each once, with every column and a reason."""
-    return checked_edits(edits, items, tasks).where(F.col("reason").isNotNull()).select(*EDIT_COLUMNS, "reason")
+    """Edits that cannot be applied, each once, with every column and a reason.
+
+    Only the invalid edits, a small share, are deduplicated.
+    """
+    bad = _with_reason(edits, items, tasks).where(F.col("reason").isNotNull())
+    return bad.select(*EDIT_COLUMNS, "reason").distinct()
 
 
 def _locally_valid(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
