@@ -181,6 +181,7 @@ def build_review_corpus(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dataset_info(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and top-level columns of the corpus, before labeling starts."""
     return I.dataset_info(_t(spark, d, "segments"))
 
 
@@ -192,26 +193,31 @@ def with_row_index(spark: SparkSession, d: str) -> DataFrame:
 
 
 def select_output_columns(spark: SparkSession, d: str) -> DataFrame:
+    """The configured columns every new label row copies from its item (those that exist, in order)."""
     p = project(spark, d)
     return I.select_output_columns(_t(spark, d, "segments"), p.text_column, p.output_columns)
 
 
 def init_label_columns(spark: SparkSession, d: str) -> DataFrame:
+    """The corpus with an empty column for every configured task it lacks."""
     p = project(spark, d)
     return I.init_label_columns(_t(spark, d, "segments"), p.tasks)
 
 
 def item_context_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """Each item's extra display columns as ordered (name, value) pairs."""
     p = project(spark, d)
     return I.with_context(_t(spark, d, "segments"), p.text_column, p.context_columns)
 
 
 def slice_rows(spark: SparkSession, d: str) -> DataFrame:
+    """One chunk of the corpus by position, as the review screen pages through it."""
     seg = _t(spark, d, "segments").select("original_index", "text", "datetime", "station")
     return I.slice_rows(seg, SLICE_START, SLICE_SIZE)
 
 
 def fetch_items(spark: SparkSession, d: str) -> DataFrame:
+    """The items that label edits refer to; positions naming no item give nothing."""
     seg = _t(spark, d, "segments").select("original_index", "text", "datetime", "station", "program_origin")
     positions = _t(spark, d, "label_edits").select("original_index").distinct()
     return I.fetch_items(seg, positions)
@@ -224,6 +230,7 @@ def load_project_tasks(spark: SparkSession, d: str) -> DataFrame:
 
 
 def annotator_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Each login email with the id its label files are named by."""
     return A.annotator_ids(_t(spark, d, "annotators"))
 
 
@@ -231,37 +238,44 @@ def annotator_ids(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_missing_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Corpus rows whose sampling flags are all known, with the flags."""
     p = project(spark, d)
     return _eligible(spark, d, p).select("original_index", *p.sample_flags)
 
 
 def filter_positive_flag(spark: SparkSession, d: str) -> DataFrame:
+    """For each sampling flag, the eligible rows where it is true."""
     p = project(spark, d)
     return S.positives_by_flag(_eligible(spark, d, p), p.sample_flags)
 
 
 def union_selections(spark: SparkSession, d: str) -> DataFrame:
+    """Items with either of the first two flags true, each once."""
     seg = _t(spark, d, "segments")
     return S.union_selections(S.filter_positive(seg, "mentions_wildfire"), S.filter_positive(seg, "evacuation_notice"))
 
 
 def exclude_selected(spark: SparkSession, d: str) -> DataFrame:
+    """Eligible items not already chosen in any saved label file."""
     p = project(spark, d)
     chosen = _t(spark, d, "saved_labels").select("original_index")
     return S.exclude_selected(_eligible(spark, d, p).select("original_index"), chosen)
 
 
 def sample_exact(spark: SparkSession, d: str) -> DataFrame:
+    """500 items drawn uniformly without replacement, reproducibly."""
     seg = _t(spark, d, "segments").select("original_index")
     return S.sample_exact(seg, SAMPLE_EXACT_N, SEED)
 
 
 def sample_threshold_draw(spark: SparkSession, d: str) -> DataFrame:
+    """About a tenth of the eligible items, each kept by a decision fixed by its key."""
     p = project(spark, d)
     return S.sample_threshold(_eligible(spark, d, p).select("original_index"), THRESHOLD_FRACTION, SEED)
 
 
 def sample_with_quotas(spark: SparkSession, d: str) -> DataFrame:
+    """Sample keys meeting 167 positives per flag in priority order, filled to 500."""
     p = project(spark, d)
     flags = p.sample_flags
     return S.sample_with_quotas(
@@ -270,11 +284,13 @@ def sample_with_quotas(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quota_availability(spark: SparkSession, d: str) -> DataFrame:
+    """Per sampling flag, the positives available against the configured minimum."""
     p = project(spark, d)
     return S.quota_availability(_eligible(spark, d, p), p.sample_flags, p.sample_minimums)
 
 
 def flag_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per sampling flag, true and false counts and percentages over eligible rows."""
     p = project(spark, d)
     return S.flag_distribution(_eligible(spark, d, p), p.sample_flags)
 
@@ -305,16 +321,19 @@ def draw_review_sample(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resume_saved_labels(spark: SparkSession, d: str) -> DataFrame:
+    """The saved label files as the app resumes them: first row per key in file order."""
     return resumed(spark, d)
 
 
 def item_completeness(spark: SparkSession, d: str) -> DataFrame:
+    """Each resumed label row marked complete when every classification task is labeled."""
     p = project(spark, d)
     labels = resumed(spark, d, _class_columns(p))
     return A.with_completeness(labels, _class_columns(p)).select("annotator_id", "original_index", "complete")
 
 
 def attach_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Every item for every annotator, with that annotator's stored cells."""
     p = project(spark, d)
     return A.attach_annotations(
         _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, p.label_columns), p.label_columns
@@ -322,10 +341,12 @@ def attach_annotations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def untouched_items(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, the items with no stored row at all."""
     return A.untouched_items(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, []))
 
 
 def incomplete_items(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, the items still to label: untouched or partly labeled."""
     p = project(spark, d)
     return A.incomplete_items(
         _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, _class_columns(p)), _class_columns(p)
@@ -333,6 +354,7 @@ def incomplete_items(spark: SparkSession, d: str) -> DataFrame:
 
 
 def next_pending_item(spark: SparkSession, d: str) -> DataFrame:
+    """For every annotator and item, the next item still to label, wrapping around."""
     p = project(spark, d)
     return Q.next_pending_item(
         _t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, _class_columns(p)), _class_columns(p)
@@ -340,35 +362,42 @@ def next_pending_item(spark: SparkSession, d: str) -> DataFrame:
 
 
 def next_untouched_item(spark: SparkSession, d: str) -> DataFrame:
+    """For every annotator and item, the next item with no stored row, wrapping around."""
     return Q.next_pending_item(_t(spark, d, "annotators"), _t(spark, d, "segments"), resumed(spark, d, []), None)
 
 
 def annotator_work_queue(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, items pending and done and where labeling resumes."""
     p = project(spark, d)
     labels = resumed(spark, d, _class_columns(p))
     return Q.work_queue(_t(spark, d, "annotators"), _t(spark, d, "segments"), labels, _class_columns(p))
 
 
 def delete_item_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Resumed labels without the rows of items whose text is missing or blank."""
     p = project(spark, d)
     return A.delete_blank_items(resumed(spark, d), _t(spark, d, "segments"), p.text_column)
 
 
 def reset_annotator_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Resumed labels without the rows of annotators marked inactive."""
     return A.delete_annotators(resumed(spark, d), A.inactive_annotators(_t(spark, d, "annotators")))
 
 
 def append_annotations(spark: SparkSession, d: str) -> DataFrame:
+    """Label rows of both app layouts in one table, matched by column name."""
     return A.append_annotations(_t(spark, d, "saved_labels"), _t(spark, d, "row_submissions"))
 
 
 def decode_features(spark: SparkSession, d: str) -> DataFrame:
+    """Stored feature strings as lists, without a vocabulary."""
     p = project(spark, d)
     saved = _t(spark, d, "saved_labels")
     return saved.select("annotator_id", "file_row", "original_index", L.decode_features(_feature_column(p)).alias("features"))
 
 
 def decode_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Stored single-choice labels as the chosen label and its place in the vocabulary."""
     p = project(spark, d)
     saved = _t(spark, d, "saved_labels")
     cols = [F.col("annotator_id"), F.col("file_row")]
@@ -379,12 +408,14 @@ def decode_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, d: str) -> DataFrame:
+    """Legacy feature choices re-encoded in vocabulary order, per submission."""
     p = project(spark, d)
     subs = _t(spark, d, "row_submissions").select("submission_id", "label_features").distinct()
     return subs.select("submission_id", L.encode_features("label_features", p.legacy_features).alias("encoded"))
 
 
 def review_item_view(spark: SparkSession, d: str) -> DataFrame:
+    """Each resumed row with the current item text and the choices the screen restores."""
     p = project(spark, d)
     labels = resumed(spark, d, p.label_columns)
     seg = I.lookup_items(_t(spark, d, "segments"), _t(spark, d, "saved_labels"), ["text"])
@@ -401,10 +432,12 @@ def review_item_view(spark: SparkSession, d: str) -> DataFrame:
 
 
 def labeling_progress(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, stored rows out of all items, with the percentage."""
     return R.labeling_progress(_t(spark, d, "annotators"), resumed(spark, d, []), _t(spark, d, "segments"))
 
 
 def completion_progress(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, touched and fully labeled rows out of all items."""
     p = project(spark, d)
     return R.completion_progress(
         _t(spark, d, "annotators"), resumed(spark, d, _class_columns(p)), _t(spark, d, "segments"), _class_columns(p)
@@ -412,11 +445,13 @@ def completion_progress(spark: SparkSession, d: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator and classification task, stored rows per label, ranked."""
     p = project(spark, d)
     return R.class_distribution(resumed(spark, d, _class_columns(p)), _class_columns(p))
 
 
 def feature_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, occurrences of each stored feature."""
     p = project(spark, d)
     return R.feature_distribution(resumed(spark, d, [_feature_column(p)]), _feature_column(p))
 
@@ -430,21 +465,25 @@ def _edit_inputs(spark, d):
 
 
 def quarantine_bad_edits(spark: SparkSession, d: str) -> DataFrame:
+    """Edits that cannot be applied, each once, with the reason."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.quarantine_edits(edits, seg, p.tasks)
 
 
 def last_edit_per_cell(spark: SparkSession, d: str) -> DataFrame:
+    """The winning edit of every edited label cell."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.cell_winners(edits, seg, p.tasks)
 
 
 def superseded_edits(spark: SparkSession, d: str) -> DataFrame:
+    """Valid edits that lost to a later edit of their cell, late arrivals marked."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.superseded_edits(edits, seg, p.tasks)
 
 
 def edit_backlog_by_annotator(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, edits received, valid, winning, superseded, quarantined and late."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.edit_backlog(edits, seg, p.tasks)
 
@@ -454,11 +493,13 @@ def _fold_base(spark: SparkSession, d: str, p: Project) -> DataFrame:
 
 
 def upsert_classifications(spark: SparkSession, d: str) -> DataFrame:
+    """Saved labels with the single-choice edits applied, last edit per cell winning."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks, apply_tasks=p.classification)
 
 
 def upsert_features(spark: SparkSession, d: str) -> DataFrame:
+    """Saved labels with the feature-set edits applied, each replacing the whole set."""
     p, edits, seg = _edit_inputs(spark, d)
     return E.fold_edits(_fold_base(spark, d, p), edits, seg, p.tasks, apply_tasks=p.features)
 
@@ -485,6 +526,7 @@ def fold_label_edits(spark: SparkSession, d: str) -> DataFrame:
 
 
 def label_distribution_current(spark: SparkSession, d: str) -> DataFrame:
+    """Label counts per annotator and task after every edit is folded in, ranked."""
     p = project(spark, d)
     return R.class_distribution(current_labels(spark, d), _class_columns(p))
 
@@ -493,6 +535,7 @@ def label_distribution_current(spark: SparkSession, d: str) -> DataFrame:
 
 
 def legacy_labels(spark: SparkSession, d: str) -> DataFrame:
+    """The legacy label table replayed from whole-row saves."""
     p = project(spark, d)
     return LG.apply_submissions(
         _t(spark, d, "row_submissions"), _t(spark, d, "segments"), p.legacy_classes, p.legacy_features
@@ -500,6 +543,7 @@ def legacy_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_legacy_submissions(spark: SparkSession, d: str) -> DataFrame:
+    """The legacy label table: last save per row wins, empty saves delete, empty moves are ignored."""
     return legacy_labels(spark, d)
 
 
@@ -516,6 +560,7 @@ def review_sample_flag_distribution(spark: SparkSession, d: str) -> DataFrame:
 
 
 def legacy_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, legacy rows out of all items, with the percentage."""
     labels = legacy_labels(spark, d)
     per = labels.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("labeled"))
     return per.crossJoin(F.broadcast(R.item_count(_t(spark, d, "segments")))).select(
@@ -524,10 +569,12 @@ def legacy_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
 
 
 def legacy_class_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, legacy class label counts, ranked."""
     return R.single_class_distribution(legacy_labels(spark, d), "label_classification")
 
 
 def legacy_feature_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, occurrences of each legacy feature."""
     return R.feature_distribution(legacy_labels(spark, d), "label_features")
 
 
@@ -535,6 +582,7 @@ def legacy_feature_distribution(spark: SparkSession, d: str) -> DataFrame:
 
 
 def import_json_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator, the merged uploaded label dictionaries, later keys replacing earlier ones."""
     return IM.merge_imports(_t(spark, d, "label_imports"))
 
 
@@ -559,6 +607,7 @@ def export_json_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def save_label_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Save the resumed labels as a new version, keeping the previous one; returns the newest."""
     labels = resumed(spark, d)
     root = project_dir(spark, d, "save_label_snapshot")
     SN.save_snapshot(labels, root)
@@ -567,6 +616,7 @@ def save_label_snapshot(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_labels_by_annotator(spark: SparkSession, d: str) -> DataFrame:
+    """Write every saved row into one folder per annotator and read the table back."""
     saved = _t(spark, d, "saved_labels")
     out = new_run_dir(spark, "labels_by_annotator")
     SN.write_partitioned(saved, out, "annotator_id")
@@ -574,6 +624,7 @@ def write_labels_by_annotator(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_feather_export(spark: SparkSession, d: str) -> DataFrame:
+    """Export each annotator's resumed labels as Feather files and read them back."""
     labels = resumed(spark, d)
     out = new_run_dir(spark, "feather_export")
     if FE.write_feather(labels.repartition("annotator_id"), out, partition_column="annotator_id") is None:
