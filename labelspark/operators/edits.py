@@ -24,7 +24,7 @@ ROW = ["annotator_id", "original_index"]
 EDIT_COLUMNS = ["edit_id", "user_email", "original_index", "task", "value", "edited_at", "received_at"]
 
 
-def _label_rule(tasks: Sequence[Task]):
+def label_rule(tasks: Sequence[Task]):
     """True when a value is acceptable for its task: any value for feature
     tasks; null, '' or an exact label for classification tasks."""
     rule = None
@@ -37,7 +37,7 @@ def _label_rule(tasks: Sequence[Task]):
     return rule.otherwise(F.lit(False)) if rule is not None else F.lit(False)
 
 
-def _known_task(tasks: Sequence[Task]):
+def known_task(tasks: Sequence[Task]):
     return F.col("task").isin(*[t.column for t in tasks]) if tasks else F.lit(False)
 
 
@@ -45,8 +45,8 @@ def _with_reason(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> D
     known = lookup_items(items, edits).withColumn("_known", F.lit(True))
     reason = (
         F.when(F.col("_known").isNull(), "unknown_item")
-        .when(~_known_task(tasks), "unknown_task")
-        .when(~_label_rule(tasks), "unknown_label")
+        .when(~known_task(tasks), "unknown_task")
+        .when(~label_rule(tasks), "unknown_label")
     )
     return (
         edits.join(known, "original_index", "left")
@@ -79,7 +79,7 @@ def quarantine_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task])
 
 def _locally_valid(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     # The task and label checks need no other table; run them before any shuffle.
-    return edits.where(_known_task(tasks) & _label_rule(tasks))
+    return edits.where(known_task(tasks) & label_rule(tasks))
 
 
 def _order():
@@ -186,10 +186,10 @@ def fold_edits(
     found = lookup_items(items, _locally_valid(scoped, apply_tasks), copy_columns)
     item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in copy_columns])
     updates = updates.join(item_cols, "original_index")
-    return _combine(labels, updates, tasks, applied, copy_columns)
+    return combine_updates(labels, updates, tasks, applied, copy_columns)
 
 
-def _combine(labels, updates, tasks, applied, copy_columns):
+def combine_updates(labels, updates, tasks, applied, copy_columns):
     # Label-side columns are renamed so they cannot clash with the update
     # structs, which carry the task column names.
     old_cols = {c: f"_old_{c}" for c in labels.columns if c not in ROW}

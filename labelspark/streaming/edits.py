@@ -57,7 +57,7 @@ def cell_winner_stream(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     applied (the same lookup fetches what a first touch copies), so the state
     query joins nothing and never scans the corpus.
     """
-    valid = edits.where(E._known_task(tasks) & E._label_rule(tasks)).withColumn(
+    valid = edits.where(E.known_task(tasks) & E.label_rule(tasks)).withColumn(
         "annotator_id", annotator_id("user_email")
     )
     return valid.groupBy(*E.CELL).agg(
@@ -143,7 +143,7 @@ class LabelStream:
         updates = updates.join(item_cols, "original_index")
         base = self._base(spark, before=batch_id)
         applied = [t.column for t in self.tasks]
-        folded = E._combine(base, updates, self.tasks, applied, self.copy_columns)
+        folded = E.combine_updates(base, updates, self.tasks, applied, self.copy_columns)
         # Non-empty: it holds at least the rows of the changed cells.
         path = SN.save_snapshot(folded, self.labels_root, version=batch_id, allow_empty=True)
         saved = spark.read.parquet(path).select(*self.label_columns())
