@@ -190,6 +190,12 @@ def fold_edits(
 
 
 def combine_updates(labels, updates, tasks, applied, copy_columns):
+    """Merge per-row update structs into a label table (full outer join on the row key).
+
+    An edited cell takes its new stored value; an unedited cell keeps the old
+    one, null included; a row new to the table takes the item's copies and ''
+    in every cell that was not edited.
+    """
     # Label-side columns are renamed so they cannot clash with the update
     # structs, which carry the task column names.
     old_cols = {c: f"_old_{c}" for c in labels.columns if c not in ROW}

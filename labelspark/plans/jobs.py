@@ -619,7 +619,7 @@ def write_labels_by_annotator(spark: SparkSession, d: str) -> DataFrame:
     """Write every saved row into one folder per annotator and read the table back."""
     saved = _t(spark, d, "saved_labels")
     out = new_run_dir(spark, "labels_by_annotator")
-    SN.write_partitioned(saved, out, "annotator_id")
+    SN.write_by_annotator(saved, out, "annotator_id")
     return spark.read.schema(saved.schema).parquet(out).select(*saved.columns)
 
 

@@ -104,7 +104,7 @@ def latest_snapshot(
     return read_version(spark, root, versions[-1], schema, columns)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "annotator_id") -> str:
+def write_by_annotator(df: DataFrame, path: str, column: str = "annotator_id") -> str:
     """Write rows into one folder per value of ``column``; reads filtered on it
     touch only that folder."""
     df.write.mode("errorifexists").partitionBy(column).parquet(path)

@@ -77,3 +77,24 @@ def read_json_columns(
         columns = [r[0] for r in cells.select("_column").distinct().orderBy("_column").collect()]
     wide = cells.groupBy("_row").pivot("_column", list(columns)).agg(F.first("_value"))
     return wide.select(F.col("_row").cast("bigint").alias(key), *[F.col(f"`{c}`") for c in columns])
+
+
+def read_json(
+    spark: SparkSession,
+    path: str,
+    orient: str = "records",
+    schema: StructType | str | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read a JSON table laid out as an array of records or an object of columns.
+
+    ``orient="records"`` needs a schema; ``orient="columns"`` takes the
+    column names (discovered when not given).
+    """
+    if orient == "records":
+        if schema is None:
+            raise ValueError("reading records needs a schema")
+        return read_json_records(spark, path, schema)
+    if orient == "columns":
+        return read_json_columns(spark, path, columns)
+    raise ValueError(f"unknown JSON layout {orient!r}: use 'records' or 'columns'")

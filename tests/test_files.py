@@ -123,7 +123,7 @@ def test_snapshots_version_and_backup(spark, sf001, tmp_path):
 
 def test_partitioned_write_prunes(spark, sf001, tmp_path):
     saved = spark.read.parquet(f"{sf001}/saved_labels.parquet")
-    out = SN.write_partitioned(saved, str(tmp_path / "by"))
+    out = SN.write_by_annotator(saved, str(tmp_path / "by"))
     one = saved.select("annotator_id").first()[0]
     back = spark.read.schema(saved.schema).parquet(out).where(f"annotator_id = '{one}'")
     assert "PartitionFilters: [isnotnull(annotator_id" in back._jdf.queryExecution().executedPlan().toString()
@@ -158,3 +158,10 @@ def test_load_annotations_from_files(spark, tmp_path):
     keyed.coalesce(1).write.parquet(str(tmp_path / "keyed"))
     got = sorted(tuple(r) for r in load_annotations(spark, str(tmp_path / "keyed")).collect())
     assert got == [(5, "u", "first"), (6, "u", "only")]
+
+
+def test_read_json_dispatch(spark, tmp_path):
+    with pytest.raises(ValueError):
+        TF.read_json(spark, str(tmp_path), orient="split")
+    with pytest.raises(ValueError):
+        TF.read_json(spark, str(tmp_path), orient="records")
