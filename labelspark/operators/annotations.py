@@ -113,8 +113,10 @@ def incomplete_items(
 
 def delete_annotations(labels: DataFrame, keys: DataFrame, on: Sequence[str] = KEY) -> DataFrame:
     """Drop the label rows matching ``keys`` on the columns ``on``: by item,
-    by (annotator, item), or every row of an annotator."""
-    return labels.join(keys.select(*on).distinct(), list(on), "left_anti").select(*labels.columns)
+    by (annotator, item), or every row of an annotator.  A small key set is
+    copied to the scan tasks instead of shuffling the labels."""
+    wanted = replicate_small(keys.select(*on).distinct())
+    return labels.join(wanted, list(on), "left_anti").select(*labels.columns)
 
 
 def delete_blank_items(labels: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:

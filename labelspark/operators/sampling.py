@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelspark.operators.common import scalar
+from labelspark.operators.common import replicate_small, scalar
 from labelspark.session import work_root
 
 KEY = "original_index"
@@ -70,8 +70,12 @@ def union_selections(a: DataFrame, b: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def exclude_selected(candidates: DataFrame, selected: DataFrame, key: str = KEY) -> DataFrame:
-    """Candidates whose key was not already chosen (by key, never by content)."""
-    return candidates.join(selected.select(key), key, "left_anti")
+    """Candidates whose key was not already chosen (by key, never by content).
+
+    A small chosen set is copied to the scan tasks, so the candidates are not
+    shuffled; a large one falls back to a shuffle join.
+    """
+    return candidates.join(replicate_small(selected.select(key).distinct()), key, "left_anti")
 
 
 # Largest sample drawn as a top-k; the final merge of a top-k runs in one task.
