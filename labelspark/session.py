@@ -77,9 +77,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), name, uuid.uuid4().hex)
 
 
-_shipped: set[tuple[int, str]] = set()
-
-
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a package importable by Python workers (once per Spark context).
 
@@ -93,8 +90,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
     name = os.path.basename(package_dir)
     sc = spark.sparkContext
-    key = (id(sc._jsc), package_dir)
-    if key in _shipped:
+    shipped = sc.__dict__.setdefault("_labelspark_shipped", set())
+    if package_dir in shipped:
         return
     target = os.path.join(work_root(spark), "pyfiles", uuid.uuid4().hex)
     os.makedirs(target, exist_ok=True)
@@ -108,4 +105,4 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
-    _shipped.add(key)
+    shipped.add(package_dir)
