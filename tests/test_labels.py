@@ -194,3 +194,11 @@ def test_delete_by_item_and_by_annotator(spark, tables):
     assert sorted(r.original_index for r in by_item.collect()) == [1, 2, 5]
     by_person = A.delete_annotations(labels, spark.createDataFrame([(AID,)], "annotator_id string"), ["annotator_id"])
     assert by_person.count() == 0
+
+
+def test_untouched_is_a_subset_of_incomplete(spark, sf001):
+    from labelspark.plans import jobs
+
+    untouched = {(r.email, r.original_index) for r in jobs.untouched_items(spark, sf001).collect()}
+    incomplete = {(r.email, r.original_index) for r in jobs.incomplete_items(spark, sf001).collect()}
+    assert untouched and untouched <= incomplete

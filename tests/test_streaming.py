@@ -76,3 +76,47 @@ def test_streaming_reports_match_batch(spark, sf0001):
     cols = [t.column for t in p.classification]
     want = R.class_distribution(current, cols, with_rank=False)
     assert _rows(stream_jobs.stream_class_distribution(spark, sf0001).select(*want.columns)) == _rows(want)
+
+
+def test_stream_hand_cases_across_a_restart(spark, tmp_path):
+    import datetime as dt
+
+    from labelspark.project import Task
+
+    tasks = [Task("A", "classification", ("True", "False")), Task("T", "features", ("x", "y"))]
+    items = spark.createDataFrame([(0, "zero", None), (1, "one", None)], "original_index long, text string, datetime timestamp_ntz")
+    initial = spark.createDataFrame(
+        [("user_cdb9d6a1", 1, "saved", None, "True", "x")],
+        "annotator_id string, original_index long, text string, datetime timestamp_ntz, a_label string, t_features string",
+    )
+    schema = "edit_id long, user_email string, original_index long, task string, value string, edited_at timestamp_ntz, received_at timestamp_ntz"
+
+    def at(m):
+        return dt.datetime(2025, 1, 6, 0, m)
+
+    source = tmp_path / "source"
+    source.mkdir()
+
+    def publish(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
+        for f in os.listdir(tmp_path / name):
+            if f.endswith(".parquet"):
+                os.rename(tmp_path / name / f, source / f"{name}-{f}")
+
+    stream = LabelStream(root=str(tmp_path / "stream"), initial=initial, items=items, tasks=tasks)
+    first = [(1, "ana@example.com", 0, "a_label", "True", at(10), at(10)), (2, "ana@example.com", 1, "t_features", "y, x", at(10), at(10))]
+    publish("first", first)
+    stream.run(edit_stream(spark, str(source), schema))
+    publish(
+        "second",
+        [
+            (3, "ana@example.com", 0, "a_label", "False", at(5), at(30)),  # older edit arriving late: loses
+            (4, "ana@example.com", 1, "a_label", None, at(20), at(31)),  # newer clearing edit: stores ''
+            first[0],  # a replayed copy changes nothing
+            (5, "ana@example.com", 9, "a_label", "True", at(40), at(40)),  # unknown item: quarantined
+        ],
+    )
+    stream.run(edit_stream(spark, str(source), schema))
+    got = {r.original_index: (r.text, r.a_label, r.t_features) for r in stream.current(spark).collect()}
+    assert got == {0: ("zero", "True", ""), 1: ("saved", "", "x, y")}
+    assert [r.edit_id for r in stream.quarantined(spark).collect()] == [5]
