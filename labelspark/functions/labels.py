@@ -66,13 +66,6 @@ def encode_features(c: str | Column, labels: Sequence[str]) -> Column:
     return F.array_join(vocabulary_members(c, labels), ", ")
 
 
-def encode_feature_list(items: str | Column, labels: Sequence[str]) -> Column:
-    """Like encode_features, for an array of chosen features."""
-    arr = _col(items)
-    vocab = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
-    return F.array_join(F.filter(vocab, lambda v: F.array_contains(arr, v)), ", ")
-
-
 def decode_label(c: str | Column, labels: Sequence[str]) -> tuple[Column, Column]:
     """The chosen label (exact vocabulary match, else null) and its 1-based place (else 0)."""
     col = _col(c)
