@@ -192,9 +192,10 @@ def sample_with_quotas(
     schema = "{} bigint, stage int".format(key)
     selected = eligible.sparkSession.createDataFrame([], schema)
     for k, (flag, minimum) in enumerate(zip(flags, minimums), start=1):
-        have = scalar(
-            selected.join(pool, key).agg(F.count_if(_flag_positive(pool, flag)).alias("n")), "n"
-        ) or 0
+        # The selection is small and checkpointed (so without size estimates):
+        # copy it to the scan tasks rather than shuffling the pool.
+        chosen = pool.join(replicate_small(selected.select(key)), key, "left_semi")
+        have = scalar(chosen.agg(F.count_if(_flag_positive(pool, flag)).alias("n")), "n") or 0
         need = max(0, int(minimum) - int(have))
         if need == 0:
             continue

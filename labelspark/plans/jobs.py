@@ -300,7 +300,8 @@ def review_sample(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     eligible = _eligible(spark, d, p)
     keys = S.sample_with_quotas(eligible, p.sample_flags, p.sample_minimums, p.sample_total, p.sample_seed)
-    rows = _t(spark, d, "segments").join(keys.select("original_index"), "original_index", "left_semi")
+    seg = _t(spark, d, "segments")
+    rows = I.lookup_items(seg, keys, [c for c in seg.columns if c != "original_index"])
     return I.with_row_index(rows, ["original_index"], name="review_position", num_partitions=1)
 
 
