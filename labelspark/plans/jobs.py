@@ -544,7 +544,14 @@ def legacy_labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_legacy_submissions(spark: SparkSession, d: str) -> DataFrame:
-    """The legacy label table: last save per row wins, empty saves delete, empty moves are ignored."""
+    """The legacy label table: last save per row wins, empty saves delete, empty moves are ignored.
+
+    Saves with an unknown class label are written to a quarantine table in
+    the project folder, one version per run.
+    """
+    p = project(spark, d)
+    bad = LG.invalid_submissions(_t(spark, d, "row_submissions"), p.legacy_classes)
+    SN.save_snapshot(bad, f"{project_dir(spark, d, 'apply_legacy_submissions')}/quarantine", partition_by=(), allow_empty=True)
     return legacy_labels(spark, d)
 
 
@@ -583,8 +590,15 @@ def legacy_feature_distribution(spark: SparkSession, d: str) -> DataFrame:
 
 
 def import_json_labels(spark: SparkSession, d: str) -> DataFrame:
-    """Per annotator, the merged uploaded label dictionaries, later keys replacing earlier ones."""
-    return IM.merge_imports(_t(spark, d, "label_imports"))
+    """Per annotator, the merged uploaded label dictionaries, later keys replacing earlier ones.
+
+    Rejected uploads are written with their reason to the project folder,
+    one version per run.
+    """
+    imports = _t(spark, d, "label_imports")
+    rejected = IM.rejected_imports(imports)
+    SN.save_snapshot(rejected, f"{project_dir(spark, d, 'import_json_labels')}/rejected", partition_by=(), allow_empty=True)
+    return IM.merge_imports(imports)
 
 
 def rejected_label_imports(spark: SparkSession, d: str) -> DataFrame:
