@@ -15,13 +15,21 @@ _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _parsed(imports: DataFrame) -> DataFrame:
+    # The duplicate-key rule is fixed into the plan when it is built, so the
+    # session's own setting is restored right after.
     spark = imports.sparkSession
-    if spark.conf.get(_DUPLICATE_KEYS_CONF, "false") != "true":
-        spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
-    v = F.try_parse_json("payload")
-    return imports.withColumn("_v", v).withColumn(
-        "_obj", F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
-    )
+    before = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
+    spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
+    try:
+        parsed = imports.withColumn("_v", F.try_parse_json("payload")).withColumn(
+            "_obj", F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(_DUPLICATE_KEYS_CONF)
+        else:
+            spark.conf.set(_DUPLICATE_KEYS_CONF, before)
+    return parsed
 
 
 def rejected_imports(imports: DataFrame) -> DataFrame:
