@@ -92,6 +92,8 @@ class LabelStream:
     tasks: Sequence[Task]
     copy_columns: Sequence[str] = ("datetime", "text")
     reports: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    fold: bool = True  # keep the label snapshots (and reports)
+    quarantine: bool = True  # keep the quarantine table
 
     @property
     def labels_root(self) -> str:
@@ -160,21 +162,24 @@ class LabelStream:
         SN.save_snapshot(bad, self.quarantine_root, version=batch_id, partition_by=(), allow_empty=True)
 
     def start(self, edits: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the fold and the quarantine queries on a streaming DataFrame."""
-        fold = (
-            cell_winner_stream(edits, self.tasks)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
-            .option("checkpointLocation", f"{self.root}/checkpoints/fold")
-        )
-        quarantine = (
-            edits.writeStream.foreachBatch(self._quarantine)
-            .option("checkpointLocation", f"{self.root}/checkpoints/quarantine")
-        )
+        """Start the fold and/or the quarantine query on a streaming DataFrame."""
+        writers = []
+        if self.fold:
+            writers.append(
+                cell_winner_stream(edits, self.tasks)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._apply)
+                .option("checkpointLocation", f"{self.root}/checkpoints/fold")
+            )
+        if self.quarantine:
+            writers.append(
+                edits.writeStream.foreachBatch(self._quarantine).option(
+                    "checkpointLocation", f"{self.root}/checkpoints/quarantine"
+                )
+            )
         if available_now:
-            fold = fold.trigger(availableNow=True)
-            quarantine = quarantine.trigger(availableNow=True)
-        return [fold.start(), quarantine.start()]
+            writers = [w.trigger(availableNow=True) for w in writers]
+        return [w.start() for w in writers]
 
     def run(self, edits: DataFrame) -> None:
         """Process everything available now, then stop."""

@@ -17,7 +17,9 @@ from labelspark.sources.tables import read_table, table_path
 from labelspark.streaming.edits import LabelStream, edit_stream
 
 
-def _label_stream(spark: SparkSession, d: str, job: str, reports=None) -> LabelStream:
+def _label_stream(
+    spark: SparkSession, d: str, job: str, reports=None, fold: bool = True, quarantine: bool = True
+) -> LabelStream:
     """The job's label stream; running the job again resumes it."""
     p = jobs.project(spark, d)
     return LabelStream(
@@ -26,6 +28,8 @@ def _label_stream(spark: SparkSession, d: str, job: str, reports=None) -> LabelS
         items=read_table(spark, d, "segments"),
         tasks=p.tasks,
         reports=reports or {},
+        fold=fold,
+        quarantine=quarantine,
     )
 
 
@@ -43,7 +47,7 @@ def stream_label_edits(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """The quarantine table the stream appended invalid edits to."""
-    stream = _run(spark, d, _label_stream(spark, d, "stream_edit_quarantine"))
+    stream = _run(spark, d, _label_stream(spark, d, "stream_edit_quarantine", fold=False))
     q = stream.quarantined(spark)
     if q is None:
         from labelspark.operators.edits import quarantine_edits
@@ -53,7 +57,7 @@ def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, d: str, name: str, build) -> DataFrame:
-    stream = _label_stream(spark, d, f"stream_{name}", reports={name: build})
+    stream = _label_stream(spark, d, f"stream_{name}", reports={name: build}, quarantine=False)
     _run(spark, d, stream)
     return stream.latest_report(spark, name)
 
