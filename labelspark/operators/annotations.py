@@ -61,20 +61,32 @@ def labels_by_item(labels: DataFrame, value: Column) -> DataFrame:
     return labels.groupBy("original_index").agg(F.map_from_entries(entries).alias("_by_annotator"))
 
 
+# Largest annotator list paired with every item; past it the pairs would
+# number more than 100,000 per item.
+MAX_PAIRED_ANNOTATORS = 100_000
+
+
 def annotator_item_pairs(annotators: DataFrame, items: DataFrame, per_item: DataFrame | None = None) -> DataFrame:
     """Every (annotator, item) pair, for views that show each item to everyone.
 
     Optional ``per_item`` rows (from :func:`labels_by_item`) are joined to
-    the items first, so only item-sized tables are shuffled.  The pairs are
-    then made on the map side by replicating the annotator list, which is
-    bounded by the people who may log in and checked before it is copied;
-    the annotators x items output itself is never shuffled.
+    the items first, so only item-sized tables are shuffled.  The annotator
+    list, bounded by the people who may log in and checked against
+    ``MAX_PAIRED_ANNOTATORS``, is then expanded inside each item row, so the
+    pairs are made where the items are and never shuffled or joined.
     """
-    people = replicate_small(annotator_ids(annotators))
+    people = annotator_ids(annotators).limit(MAX_PAIRED_ANNOTATORS + 1).collect()
+    if len(people) > MAX_PAIRED_ANNOTATORS:
+        raise ValueError(f"more than {MAX_PAIRED_ANNOTATORS} annotators to pair with every item")
     keys = items.select("original_index")
     if per_item is not None:
         keys = keys.join(per_item, "original_index", "left")
-    return keys.join(people, how="cross")
+    if not people:
+        return keys.select("*", F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("annotator_id")).limit(0)
+    everyone = F.array(
+        *[F.struct(F.lit(r["email"]).alias("email"), F.lit(r["annotator_id"]).alias("annotator_id")) for r in people]
+    )
+    return keys.select("*", F.inline(everyone))
 
 
 def _own(column: str = "_by_annotator") -> Column:

@@ -92,7 +92,8 @@ def work_queue(
     itself not complete.
     """
     index = with_row_index(items.select("original_index"), ["original_index"], name="_pos")
-    total = items.agg(F.count(F.lit(1)).alias("_total"))
+    # Counted on the driver (Parquet counts read only metadata).
+    total = F.lit(items.count()).cast("long")
     done = (
         labels.where(is_complete(list(classification_columns)))
         .select(*KEY)
@@ -105,8 +106,7 @@ def work_queue(
     )
     gaps = (
         starts.join(done, ["annotator_id", "_pos"], "left_anti")
-        .crossJoin(F.broadcast(total))
-        .where(F.col("_pos") < F.col("_total"))
+        .where(F.col("_pos") < total)
         .groupBy("annotator_id")
         .agg(F.min("_pos").alias("_first_pos"))
     )
@@ -117,11 +117,10 @@ def work_queue(
     return (
         people.join(counts, "annotator_id", "left")
         .join(first, "annotator_id", "left")
-        .crossJoin(F.broadcast(total))
         .select(
             "email",
             "annotator_id",
-            (F.col("_total") - F.coalesce("_complete", F.lit(0))).cast("bigint").alias("pending_count"),
+            (total - F.coalesce("_complete", F.lit(0))).cast("bigint").alias("pending_count"),
             F.coalesce("_complete", F.lit(0)).cast("bigint").alias("complete_count"),
             F.col("first_pending").cast("bigint"),
         )

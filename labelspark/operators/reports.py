@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import is_complete, split_items
@@ -17,9 +17,13 @@ from labelspark.operators.annotations import annotator_ids
 from labelspark.operators.sampling import percent
 
 
-def item_count(items: DataFrame) -> DataFrame:
-    """One row, one column ``total_items``: the number of items."""
-    return items.agg(F.count(F.lit(1)).alias("total_items"))
+def total_items(items: DataFrame) -> Column:
+    """The number of items as a literal ``total_items`` column.
+
+    Counted once on the driver (a Parquet count reads only file metadata), so
+    per-annotator rows need no join to carry it.
+    """
+    return F.lit(items.count()).cast("bigint").alias("total_items")
 
 
 def labeling_progress(annotators: DataFrame, labels: DataFrame, items: DataFrame, touched: str = "touched") -> DataFrame:
@@ -32,7 +36,7 @@ def labeling_progress(annotators: DataFrame, labels: DataFrame, items: DataFrame
     return (
         annotator_ids(annotators)
         .join(per, "annotator_id", "left")
-        .crossJoin(F.broadcast(item_count(items)))
+        .withColumn("total_items", total_items(items))
         .select(
             "email",
             "annotator_id",
@@ -54,7 +58,7 @@ def completion_progress(
     return (
         annotator_ids(annotators)
         .join(per, "annotator_id", "left")
-        .crossJoin(F.broadcast(item_count(items)))
+        .withColumn("total_items", total_items(items))
         .select(
             "email",
             "annotator_id",

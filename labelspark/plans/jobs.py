@@ -571,7 +571,7 @@ def legacy_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
     """Per annotator, legacy rows out of all items, with the percentage."""
     labels = legacy_labels(spark, d)
     per = labels.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("labeled"))
-    return per.crossJoin(F.broadcast(R.item_count(_t(spark, d, "segments")))).select(
+    return per.withColumn("total_items", R.total_items(_t(spark, d, "segments"))).select(
         "annotator_id", "labeled", "total_items", S.percent("labeled", "total_items").alias("percent")
     )
 
