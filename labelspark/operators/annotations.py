@@ -58,7 +58,9 @@ def labels_by_item(labels: DataFrame, value: Column) -> DataFrame:
     as resumed labels do, so a map has at most one entry per annotator.
     """
     entries = F.collect_list(F.struct(F.col("annotator_id"), value))
-    return labels.groupBy("original_index").agg(F.map_from_entries(entries).alias("_by_annotator"))
+    # A row without an annotator id can match no annotator (and no map key).
+    owned = labels.where(F.col("annotator_id").isNotNull())
+    return owned.groupBy("original_index").agg(F.map_from_entries(entries).alias("_by_annotator"))
 
 
 # Largest annotator list paired with every item; past it the pairs would
