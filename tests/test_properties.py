@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from labelspark.functions import text as TX
+from labelspark.operators import annotations as A
 from labelspark.operators import edits as E
 from labelspark.operators import sampling as S
 from labelspark.project import Task
@@ -139,3 +140,35 @@ def test_quota_laws(spark, rows, m1, m2, total, seed):
     if m1 + m2 <= total:
         assert sum(1 for i, a, _ in pool if i in chosen and a) >= min(m1, sum(1 for _, a, _ in pool if a))
         assert sum(1 for i, _, b in pool if i in chosen and b) >= min(m2, sum(1 for _, _, b in pool if b))
+
+
+ring = st.tuples(
+    st.lists(st.integers(min_value=0, max_value=60), min_size=1, max_size=25, unique=True),
+    st.lists(st.tuples(st.integers(0, 1), st.integers(0, 60)), max_size=30),
+    st.integers(min_value=1, max_value=7),
+)
+
+
+@SETTINGS
+@given(case=ring)
+def test_next_item_matches_brute_force(spark, case):
+    from labelspark.operators import queues as Q
+
+    keys, done_pairs, bucket = case
+    emails = ["a@example.com", "b@example.com"]
+    annotators = spark.createDataFrame([(e,) for e in emails], "email string")
+    items = spark.createDataFrame([(k,) for k in keys], "original_index long")
+    ids = {r.email: r.annotator_id for r in A.annotator_ids(annotators).collect()}
+    done = {(emails[who], k) for who, k in done_pairs if k in keys}
+    labels = spark.createDataFrame(
+        [(ids[e], k, "True") for e, k in sorted(done)] or [("nobody", -5, "True")],
+        "annotator_id string, original_index long, a_label string",
+    )
+    got = {(r.email, r.original_index): r.next_index for r in Q.next_pending_item(annotators, items, labels, ["a_label"], bucket).collect()}
+    want = {}
+    for e in emails:
+        pending = sorted(k for k in keys if (e, k) not in done)
+        for k in keys:
+            after = [p for p in pending if p > k]
+            want[(e, k)] = after[0] if after else (pending[0] if pending else None)
+    assert got == want
