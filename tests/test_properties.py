@@ -172,3 +172,27 @@ def test_next_item_matches_brute_force(spark, case):
             after = [p for p in pending if p > k]
             want[(e, k)] = after[0] if after else (pending[0] if pending else None)
     assert got == want
+
+
+@SETTINGS
+@given(case=ring)
+def test_work_queue_matches_brute_force(spark, case):
+    from labelspark.operators import queues as Q
+
+    keys, done_pairs, _ = case
+    emails = ["a@example.com", "b@example.com"]
+    annotators = spark.createDataFrame([(e,) for e in emails], "email string")
+    items = spark.createDataFrame([(k,) for k in keys], "original_index long")
+    ids = {r.email: r.annotator_id for r in A.annotator_ids(annotators).collect()}
+    # Labels of items outside the corpus must not count.
+    done = {(emails[who], k) for who, k in done_pairs}
+    labels = spark.createDataFrame(
+        [(ids[e], k, "True") for e, k in sorted(done)] or [("nobody", -5, "True")],
+        "annotator_id string, original_index long, a_label string",
+    )
+    got = {r.email: (r.pending_count, r.complete_count, r.first_pending) for r in Q.work_queue(annotators, items, labels, ["a_label"]).collect()}
+    want = {}
+    for e in emails:
+        pending = sorted(k for k in keys if (e, k) not in done)
+        want[e] = (len(pending), len(keys) - len(pending), pending[0] if pending else None)
+    assert got == want
