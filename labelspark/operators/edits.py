@@ -125,7 +125,11 @@ def superseded_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task])
 
     ``arrived_late`` is true when the loser was received after the winner.
     """
-    valid = checked_edits(edits, items, tasks).where(F.col("reason").isNull())
+    return _superseded(checked_edits(edits, items, tasks))
+
+
+def _superseded(checked: DataFrame) -> DataFrame:
+    valid = checked.where(F.col("reason").isNull())
     win = valid.groupBy(*CELL).agg(
         F.max_by(F.struct("edit_id", "received_at"), _order()).alias("_w")
     )
@@ -229,7 +233,8 @@ def edit_backlog(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> D
         F.count("*").alias("received"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
     )
-    lost = superseded_edits(edits, items, tasks).groupBy("annotator_id").agg(
+    # Counts and losers come from the same checked edits, computed once.
+    lost = _superseded(checked).groupBy("annotator_id").agg(
         F.count("*").alias("superseded"), F.count_if("arrived_late").alias("late")
     )
     out = counts.join(lost, "annotator_id", "left").select(
