@@ -43,6 +43,7 @@ def test_repeated_key_keeps_last(spark):
     import datetime as dt
 
     t = dt.datetime(2025, 1, 1)
+    # Made-up uploads: a repeated key, a top-level array and a truncated document.
     df = spark.createDataFrame(
         [(1, "u", t, "a.json", '{"k": 1, "k": 2}'), (2, "u", t, "b.json", "[1]"), (3, "u", t, "c.json", '{"j": ')],
         "import_id long, annotator_id string, uploaded_at timestamp_ntz, file_name string, payload string",

@@ -24,6 +24,7 @@ TASKS = [
     Task("Topics", "features", ("news", "sport", "weather")),
 ]
 CLASS = ["a_label", "b_label"]
+# A made-up login for the test.
 EMAIL = "ana@example.com"
 AID = "user_cdb9d6a1"
 

@@ -155,7 +155,7 @@ def test_next_item_matches_brute_force(spark, case):
     from labelspark.operators import queues as Q
 
     keys, done_pairs, bucket = case
-    emails = ["a@example.com", "b@example.com"]
+    emails = ["a@example.com", "b@example.com"]  # made-up logins
     annotators = spark.createDataFrame([(e,) for e in emails], "email string")
     items = spark.createDataFrame([(k,) for k in keys], "original_index long")
     ids = {r.email: r.annotator_id for r in A.annotator_ids(annotators).collect()}
@@ -180,7 +180,7 @@ def test_work_queue_matches_brute_force(spark, case):
     from labelspark.operators import queues as Q
 
     keys, done_pairs, _ = case
-    emails = ["a@example.com", "b@example.com"]
+    emails = ["a@example.com", "b@example.com"]  # made-up logins
     annotators = spark.createDataFrame([(e,) for e in emails], "email string")
     items = spark.createDataFrame([(k,) for k in keys], "original_index long")
     ids = {r.email: r.annotator_id for r in A.annotator_ids(annotators).collect()}

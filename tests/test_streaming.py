@@ -104,6 +104,7 @@ def test_stream_hand_cases_across_a_restart(spark, tmp_path):
                 os.rename(tmp_path / name / f, source / f"{name}-{f}")
 
     stream = LabelStream(root=str(tmp_path / "stream"), initial=initial, items=items, tasks=tasks)
+    # Made-up edits from a made-up login.
     first = [(1, "ana@example.com", 0, "a_label", "True", at(10), at(10)), (2, "ana@example.com", 1, "t_features", "y, x", at(10), at(10))]
     publish("first", first)
     stream.run(edit_stream(spark, str(source), schema))

@@ -106,6 +106,7 @@ def test_blank_text(spark):
 
 
 def test_annotator_id_cases(spark):
+    # Made-up emails; the ids are their MD5 prefixes.
     from labelspark.functions.labels import annotator_id
 
     assert one(spark, annotator_id("t"), "ana@example.com") == "user_cdb9d6a1"
