@@ -81,17 +81,27 @@ def next_pending_item(
     )
 
 
+def item_positions(items: DataFrame) -> DataFrame:
+    """Items numbered 0..N-1 in key order: ``(original_index, _pos)``."""
+    return with_row_index(items.select("original_index"), ["original_index"], name="_pos")
+
+
 def work_queue(
-    annotators: DataFrame, items: DataFrame, labels: DataFrame, classification_columns: Sequence[str]
+    annotators: DataFrame,
+    items: DataFrame,
+    labels: DataFrame,
+    classification_columns: Sequence[str],
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Per annotator: pending and complete item counts and the first pending item.
 
     Work grows with the labels, not with annotators x items: items are
     numbered 0..N-1 in key order, and the first pending position is 0 unless
     complete, else the smallest position right after a complete one that is
-    itself not complete.
+    itself not complete.  ``positions`` (from :func:`item_positions`) can be
+    computed once and reused, as a stream does across micro-batches.
     """
-    index = with_row_index(items.select("original_index"), ["original_index"], name="_pos")
+    index = positions if positions is not None else item_positions(items)
     # Counted on the driver (Parquet counts read only metadata).
     total = F.lit(items.count()).cast("long")
     done = (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelspark.operators import reports as R
 from labelspark.operators import queues as Q
 from labelspark.plans import jobs
+from labelspark.sources import snapshots as SN
 from labelspark.sources.tables import read_table, table_path
 from labelspark.streaming.edits import LabelStream, edit_stream
 
@@ -84,7 +85,13 @@ def _work_queue(spark, d):
     p = jobs.project(spark, d)
     cols = [t.column for t in p.classification]
     annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return lambda labels: Q.work_queue(annotators, items, labels, cols)
+    # The item numbering does not change while edits stream in: it is written
+    # once to the stream's folder and read by every micro-batch.
+    root = f"{jobs.project_dir(spark, d, 'stream_work_queue')}/item_positions"
+    if 1 not in SN.list_versions(spark, root):
+        SN.save_snapshot(Q.item_positions(items), root, version=1, partition_by=(), allow_empty=True)
+    positions = SN.read_version(spark, root, 1)
+    return lambda labels: Q.work_queue(annotators, items, labels, cols, positions)
 
 
 def stream_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
