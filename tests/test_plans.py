@@ -63,3 +63,12 @@ def test_row_index_has_no_corpus_wide_window(spark, sf001):
     assert "rangepartitioning" in text
     # The only window runs over the one-row-per-partition size table.
     assert text.count("Window [") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["attach_annotations", "untouched_items", "incomplete_items", "next_pending_item", "labeling_progress", "annotator_work_queue"],
+)
+def test_no_cross_or_nested_loop_joins(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
