@@ -80,10 +80,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a package importable by Python workers (once per Spark context).
 
-    Functions that run on executors (the Feather source, mapInPandas writers)
-    are pickled by reference to their module, so the workers must be able to
-    import it.  The package is zipped into the shared work folder and added
-    with ``addPyFile``, the same as shipping it with ``--py-files``.
+    Functions that run on executors (the Feather source, functions over Arrow
+    batches) are pickled by reference to their module, so the workers must be
+    able to import it. The package is zipped on the driver and handed to
+    ``addPyFile``, the same as shipping it with ``--py-files``: Spark sends
+    the archive to the executors, wherever the work folder is.
     """
     import zipfile
 
@@ -93,9 +94,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     shipped = sc.__dict__.setdefault("_labelspark_shipped", set())
     if package_dir in shipped:
         return
-    target = os.path.join(work_root(spark), "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, f"{name}.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), f"{name}.zip")
     parent = os.path.dirname(package_dir)
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, dirs, files in os.walk(package_dir):
