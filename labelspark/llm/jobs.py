@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelspark.llm import contamination, mixing, packing, quality, similarity
+from labelspark.llm import contamination, lines, mixing, packing, passages, quality, similarity
+from labelspark.llm import private_data as private_data_search
+from labelspark.llm import secrets as secret_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +40,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix of all sources takes from each document."""
     planned = mixing.plan_mix(_table(spark, tables_dir, "documents"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines whose templates recur across documents."""
+    return lines.drop_recurring_lines(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    return passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest and all spans."""
+    found = private_data_search.find_private_data(_table(spark, tables_dir, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in private_data_search.STRICT]
+    spans = private_data_search.span_list(F.array_sort(F.concat("base", "added")))
+    return found.select("doc_id", *counts, F.sha2(private_data_search.span_list("base"), 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document that has any, with their places and scores."""
+    return secret_search.find_secrets(_table(spark, tables_dir, "documents")).where(F.size("secrets") > 0)

@@ -148,6 +148,13 @@ def word_runs(hashes: np.ndarray, words: Words, width: int) -> tuple[np.ndarray,
     return index, runs[index]
 
 
+def range_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of words, equal for equal sequences of words."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_MULTIPLIER, max(len(hashes), 1))[: len(hashes)])))
+    shift = _powers(_INVERSE, len(hashes) + 1)[begins]
+    return mix((sums[ends] - sums[begins]) * shift + (ends - begins).astype(np.uint64))
+
+
 def covered(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Mark the positions inside any of the given ranges."""
     steps = np.bincount(begins, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
