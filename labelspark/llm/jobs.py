@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelspark.llm import contamination, lines, mixing, packing, passages, quality, similarity
+from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, similarity
 from labelspark.llm import private_data as private_data_search
 from labelspark.llm import secrets as secret_search
 
@@ -64,3 +64,11 @@ def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document that has any, with their places and scores."""
     return secret_search.find_secrets(_table(spark, tables_dir, "documents")).where(F.size("secrets") > 0)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document; a seventh of the documents is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = language_model.score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.llm.components import connected_components
+from labelspark.llm.sums import sum_arrays
 from labelspark.llm.textarrays import SPACED, find_words, mix, text_bytes, text_slices, word_hashes, word_runs
 from labelspark.session import ship_package, work_root
 
 #: Hashed counters of shingles. Every task gets all of them, 4 MB at any corpus size.
 COUNTER_BITS = 20
-#: Counters are summed in pieces of this many.
-PIECE = 1 << 12
 #: Longest prefix extension, and the cost of comparing two documents in units of one shared shingle.
 MOST_MATCHES = 4
 COMPARE_COST = 20
@@ -71,28 +70,16 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """Estimated number of documents of each hashed shingle, above the mean of all counters."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in text_slices(batches):
             runs, _ = _shingle_sets(batch, width)
             total += np.bincount((runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
-        pieces = total.astype(np.int32).reshape(-1, PIECE)
-        filled = np.flatnonzero(pieces.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(filled), "counts": pa.array([pieces[i].tobytes() for i in filled], pa.binary())})
+        return total
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(list(total), pa.int64()), "counts": pa.array([x.tobytes() for x in total.values()], pa.binary())})
-
-    pieces = docs.mapInArrow(count, "piece long, counts binary").repartition("piece").mapInArrow(add, "piece long, counts binary")
-    counts = np.zeros((1 << COUNTER_BITS) // PIECE * PIECE, np.int64).reshape(-1, PIECE)
-    for row in pieces.toLocalIterator():
-        counts[row.piece] = np.frombuffer(row.counts, np.int64)
+    counts = sum_arrays(docs, count, 1 << COUNTER_BITS)
     mean = counts.mean()
-    return np.maximum(counts.ravel() - mean - 4 * np.sqrt(mean), 0).astype(np.float32)
+    return np.maximum(counts - mean - 4 * np.sqrt(mean), 0).astype(np.float32)
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
