@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.llm.components import connected_components
@@ -117,23 +117,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(post, "shingle long, salt int, doc long, size int, place int, matches int")
 
 
-def _possible(a: str, b: str, percent: int):
-    """Whether two documents can be linked if they share a shingle at these places.
+def _possible(a: str, b: str, percent: int, matches: Column | int) -> Column:
+    """Whether documents with a shared shingle at these places can be linked.
 
-    The first k shared shingles leave room for s shared ones in both sets.
+    True for the first ``matches`` shared shingles of every linked pair: what
+    comes after them in both sets leaves room for enough shared ones.
     """
     n, m = F.col(f"{a}.size"), F.col(f"{b}.size")
-    room = F.least(F.col(f"{a}.matches"), F.col(f"{b}.matches")) + F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")) - 1
+    room = F.lit(matches) + F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place")) - 1
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs of documents that share as many prefix shingles as they ask for."""
-    low, high = F.least("a.doc", "b.doc"), F.greatest("a.doc", "b.doc")
-    pairs = pairs.select(low.alias("a"), high.alias("b"), F.least("a.matches", "b.matches").alias("least"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("least").alias("least")).where("a <> b and shared >= least").select("a", "b")
-
-
 def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     pairs = pairs.checkpoint()
@@ -169,30 +163,45 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return both.mapInArrow(compare, "a long, b long").checkpoint()
 
 
-def _hub_pairs(posts: DataFrame) -> DataFrame:
+def _hub_pairs(posts: DataFrame, percent: int) -> DataFrame:
     """Each document of a shingle with the one that has the fewest rarer shingles.
 
-    Popular shingles have a hub for each salt, and the hubs a common one.
+    Popular shingles have a hub for each salt, and the hubs a common one. Pairs
+    must share as many prefix shingles as both documents ask for.
     """
     me = F.struct("place", "size", "doc", "matches")
     near = posts.where("doc <> hub.doc").select(me.alias("a"), F.col("hub").alias("b"))
     hubs = posts.where("salt > 0 and doc = hub.doc").select("shingle", me.alias("a"))
     hubs = hubs.withColumn("b", F.min("a").over(Window.partitionBy("shingle"))).where("a.doc <> b.doc").select("a", "b")
-    return near.unionByName(hubs)
+    asked = F.least("a.matches", "b.matches")
+    pairs = near.unionByName(hubs).where(_possible("a", "b", percent, asked))
+    pairs = pairs.groupBy(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).agg(F.count("*").alias("shared"), F.max(asked).alias("asked"))
+    return pairs.where("shared >= asked").select("a", "b")
 
 
 def _pairs_between(posts: DataFrame, percent: int) -> DataFrame:
-    """Pairs with a common shingle whose documents are in different components.
+    """Pairs from different components that share as many prefix shingles as they ask for.
 
-    The largest component of a shingle is only ever one side of the pairs.
+    Linked documents share a shingle early enough to be each other's first, so
+    the join looks for such a shingle only. The whole prefixes are compared
+    afterwards, once a pair: what they share and all shingles after them must
+    add up to enough. The largest component of a shingle is only ever one side
+    of the pairs.
     """
     sizes = posts.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    me = F.struct("place", "size", "doc", "matches", "component")
+    me = F.struct("place", "size", "doc", "component")
     mixed = posts.join(largest.select("shingle", "largest"), "shingle").select("shingle", "largest", me.alias("x"))
     a = mixed.where("x.component <> largest").select("shingle", F.col("x").alias("a"))
     b = mixed.select("shingle", F.col("x").alias("b"), (F.col("x.component") == F.col("largest")).alias("main"))
-    return a.join(b, "shingle").where("a.component <> b.component and (main or a.doc < b.doc)").where(_possible("a", "b", percent)).select("a", "b")
+    pairs = a.join(b, "shingle").where("a.component <> b.component and (main or a.doc < b.doc)").where(_possible("a", "b", percent, 1))
+    pairs = pairs.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
+    after = F.max(F.floor((F.col("size") * percent + 99) / 100) - F.col("matches"))
+    for side in ("a", "b"):
+        prefix = F.struct(F.max("size").alias("size"), after.alias("after"), F.collect_set("shingle").alias("shingles"))
+        pairs = pairs.join(posts.groupBy(F.col("doc").alias(side)).agg(prefix.alias(f"{side}_prefix")), side)
+    room = F.size(F.array_intersect("a_prefix.shingles", "b_prefix.shingles")) + F.greatest("a_prefix.after", "b_prefix.after")
+    return pairs.where((100 + percent) * room >= percent * (F.col("a_prefix.size") + F.col("b_prefix.size"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -223,7 +232,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = at_root(at_root(_candidates(pairs), "a"), "b").where("a <> b")
+        pairs = at_root(at_root(pairs, "a"), "b").where("a <> b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return _linked(pairs, docs, width, percent)
 
@@ -231,7 +240,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     posts = _prefixes(docs, width, percent).withColumns({"hub": F.min(F.struct("place", "size", "doc", "matches")).over(group), "n": F.count("*").over(group)})
     posts = posts.where("n > 1 or salt > 0").drop("n").checkpoint()
 
-    near = links(_hub_pairs(posts).where(_possible("a", "b", percent)))
+    near = links(_hub_pairs(posts, percent))
     found = connected_components(near).select(F.col("node").alias("doc"), "component")
     rest = at_root(posts.drop("hub", "salt"), "doc").distinct().join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     far = links(_pairs_between(rest.checkpoint(), percent))
