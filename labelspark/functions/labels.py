@@ -37,9 +37,12 @@ def task_column(name: str, kind: str) -> str:
     return name.lower().replace(" ", "_") + suffix
 
 
+WHITE_SPACE = " \t\n\r\v\f\u0085\u00a0\u3000"
+
+
 def split_items(c: str | Column) -> Column:
     """Comma-split, trim each item, drop empty items; null gives an empty list."""
-    items = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda x: F.trim(x))
+    items = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda x: F.trim(x, F.lit(WHITE_SPACE)))
     return F.filter(items, lambda x: x != "")
 
 

@@ -12,11 +12,10 @@ MAX_REPLICATED_ROWS = 1_000_000
 def replicate_small(df: DataFrame, max_rows: int = MAX_REPLICATED_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast after checking that it really is small.
 
-    Counts at most ``max_rows + 1`` rows; past the bound the table is left to
-    the planner, which then shuffles both sides instead of copying one.
+    Past the bound the table is left to the planner, which then shuffles both
+    sides instead of copying one.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def scalar(df: DataFrame, column: str | None = None):

@@ -21,7 +21,9 @@ def _parsed(imports: DataFrame) -> DataFrame:
     before = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
     try:
-        parsed = imports.withColumn("_v", F.try_parse_json("payload")).withColumn(
+        # The parser stops after the first value; as one of two list items, a payload with more text shows.
+        alone = F.json_array_length(F.concat(F.lit("["), "payload", F.lit(",0]"))) == 2
+        parsed = imports.withColumn("_v", F.when(alone, F.try_parse_json("payload"))).withColumn(
             "_obj", F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
         )
     finally:

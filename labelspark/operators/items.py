@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from labelspark.functions.labels import task_column
 from labelspark.operators.common import replicate_small
 from labelspark.project import Task
+from labelspark.session import work_root
 
 # Bits Spark's monotonically_increasing_id keeps for the row within a partition.
 _ROW_BITS = 33
@@ -27,17 +28,21 @@ def with_row_index(
     No global window: rows are range-partitioned on the order, sorted inside
     each partition and numbered there; each partition's offset is the row
     count of the partitions before it, a table with one row per partition.
+    The partitioned rows are checkpointed, because a second range partitioning
+    would sample other boundaries and its counts would not fit the first.
     The order must be total (end it with a unique key) so that the numbering
     does not depend on how the input is split, and a recomputed partition
     after a lost executor numbers its rows identically.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a single-task window over it is cheap.
@@ -92,7 +97,10 @@ def with_context(items: DataFrame, text_column: str, columns: Sequence[str], key
         if c not in fields or c == text_column:
             continue
         dt = fields[c].dataType
-        if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        if isinstance(dt, T.TimestampNTZType):
+            # date_format would read it in the session's time zone, which may lack that hour.
+            value = F.substring(F.col(c).cast("string"), 1, 19)
+        elif isinstance(dt, T.TimestampType):
             value = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
         else:
             value = F.col(c).cast("string")

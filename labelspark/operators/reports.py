@@ -105,14 +105,14 @@ def single_class_distribution(labels: DataFrame, column: str) -> DataFrame:
     return _ranked(counts, ["annotator_id"])
 
 
-def feature_distribution(labels: DataFrame, column: str) -> DataFrame:
-    """Occurrences per (annotator_id, feature) of comma-split, trimmed items.
+def feature_distribution(labels: DataFrame, *columns: str) -> DataFrame:
+    """Occurrences per (annotator_id, feature) of comma-split, trimmed items in all ``columns``.
 
     Repeats within a row count again; values outside any vocabulary count
     too; case matters.
     """
     return (
-        labels.select("annotator_id", F.explode(split_items(column)).alias("feature"))
+        labels.select("annotator_id", F.explode(F.concat(*map(split_items, columns))).alias("feature"))
         .groupBy("annotator_id", "feature")
         .agg(F.count(F.lit(1)).alias("count"))
     )

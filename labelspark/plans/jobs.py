@@ -18,7 +18,7 @@ import hashlib
 import os
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelspark.functions import labels as L
@@ -112,8 +112,21 @@ def _class_columns(p: Project) -> list[str]:
     return [t.column for t in p.classification]
 
 
-def _feature_column(p: Project) -> str:
-    return p.features[0].column
+def _feature_columns(p: Project) -> list[str]:
+    return [t.column for t in p.features]
+
+
+def _choice_columns(p: Project) -> list[Column]:
+    """The chosen label of each classification task and its place in the vocabulary.
+
+    The first three tasks have short names; later ones go by their label column.
+    """
+    names = ["wildfire", "evacuation", "severity", *[t.column for t in p.classification[3:]]]
+    cols = []
+    for name, t in zip(names, p.classification):
+        label, pos = L.decode_label(t.column, t.labels)
+        cols += [label.alias(name), pos.alias(f"{name}_pos")]
+    return cols
 
 
 def _eligible(spark, d, p: Project) -> DataFrame:
@@ -394,18 +407,16 @@ def decode_features(spark: SparkSession, d: str) -> DataFrame:
     """Stored feature strings as lists, without a vocabulary."""
     p = project(spark, d)
     saved = _t(spark, d, "saved_labels")
-    return saved.select("annotator_id", "file_row", "original_index", L.decode_features(_feature_column(p)).alias("features"))
+    names = ["features", *_feature_columns(p)[1:]]
+    lists = [L.decode_features(column).alias(name) for name, column in zip(names, _feature_columns(p))]
+    return saved.select("annotator_id", "file_row", "original_index", *lists)
 
 
 def decode_labels(spark: SparkSession, d: str) -> DataFrame:
     """Stored single-choice labels as the chosen label and its place in the vocabulary."""
     p = project(spark, d)
     saved = _t(spark, d, "saved_labels")
-    cols = [F.col("annotator_id"), F.col("file_row")]
-    for name, t in zip(["wildfire", "evacuation", "severity"], p.classification):
-        label, pos = L.decode_label(t.column, t.labels)
-        cols += [label.alias(name), pos.alias(f"{name}_pos")]
-    return saved.select(*cols)
+    return saved.select("annotator_id", "file_row", *_choice_columns(p))
 
 
 def encode_features(spark: SparkSession, d: str) -> DataFrame:
@@ -420,13 +431,9 @@ def review_item_view(spark: SparkSession, d: str) -> DataFrame:
     p = project(spark, d)
     labels = resumed(spark, d, p.label_columns)
     seg = I.lookup_items(_t(spark, d, "segments"), _t(spark, d, "saved_labels"), ["text"])
-    cols = [F.col("annotator_id"), F.col("original_index"), F.col("text")]
-    for name, t in zip(["wildfire", "evacuation", "severity"], p.classification):
-        label, pos = L.decode_label(t.column, t.labels)
-        cols += [label.alias(name), pos.alias(f"{name}_pos")]
-    f = p.features[0]
-    cols.append(L.vocabulary_members(f.column, f.labels).alias("topics"))
-    return labels.join(seg, "original_index", "left").select(*cols)
+    names = ["topics", *_feature_columns(p)[1:]]
+    members = [L.vocabulary_members(t.column, t.labels).alias(name) for name, t in zip(names, p.features)]
+    return labels.join(seg, "original_index", "left").select("annotator_id", "original_index", "text", *_choice_columns(p), *members)
 
 
 # ----------------------------------------------------------------- reports
@@ -454,7 +461,7 @@ def class_distribution(spark: SparkSession, d: str) -> DataFrame:
 def feature_distribution(spark: SparkSession, d: str) -> DataFrame:
     """Per annotator, occurrences of each stored feature."""
     p = project(spark, d)
-    return R.feature_distribution(resumed(spark, d, [_feature_column(p)]), _feature_column(p))
+    return R.feature_distribution(resumed(spark, d, _feature_columns(p)), *_feature_columns(p))
 
 
 # ------------------------------------------------------------------- edits

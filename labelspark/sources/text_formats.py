@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
+# A quoted empty field is the empty string, an unquoted one null. No text equals this marker.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -32,16 +34,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Pass a schema for label columns: without one types are inferred and a
     column of True/False would become boolean.  The text NA stays text.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write CSV in the same layout, every field quoted."""
+    """Write CSV in the same layout; nulls are unquoted and empty strings quoted."""
     (
         df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
-        .option("quoteAll", "true")
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .mode("errorifexists")
         .csv(path)

@@ -75,3 +75,15 @@ def diff(df, con, sql, limit=5):
             f"only in spark: {extra}; only in duckdb: {missing}"
         )
     return "\n".join(problems)
+
+
+def highlighted(text, words, color):
+    """Walk the text from left to right; at each place the first listed word that fits is marked."""
+    listed = [w.strip() for w in words if w.strip()]
+    out, at = "", 0
+    while text and at < len(text):
+        size = next((len(w) for w in listed if text[at : at + len(w)].casefold() == w.casefold()), 0)
+        piece = text[at : at + max(size, 1)]
+        out += f'<span style="color: {color}; font-weight: bold;">{piece}</span>' if size else piece
+        at += len(piece)
+    return text if text is None else out

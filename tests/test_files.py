@@ -165,3 +165,11 @@ def test_read_json_dispatch(spark, tmp_path):
         TF.read_json(spark, str(tmp_path), orient="split")
     with pytest.raises(ValueError):
         TF.read_json(spark, str(tmp_path), orient="records")
+
+
+def test_csv_tells_empty_from_missing(spark, tmp_path):
+    from labelspark.sources import text_formats
+
+    df = spark.createDataFrame([(1, "", None), (2, None, ""), (3, 'a "q", \n b', " x ")], "id int, a string, b string")
+    path = text_formats.write_csv(df, str(tmp_path / "csv"))
+    assert text_formats.read_csv(spark, path, df.schema).orderBy("id").collect() == df.collect()

@@ -50,3 +50,12 @@ def test_repeated_key_keeps_last(spark):
     )
     assert [(r.key, r.value_json) for r in IM.merge_imports(df).collect()] == [("k", "2")]
     assert {r.import_id: r.reason for r in IM.rejected_imports(df).collect()} == {2: "not_an_object", 3: "invalid_json"}
+
+
+def test_text_after_the_object_is_rejected(spark):
+    """Payloads made up for the test."""
+    payloads = ['{"a":1} junk', '{"b":1}{"c":2}', ' {"d":{"e":[1,2]}} ', "{}"]
+    rows = [(i, "u", None, "f", p) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "import_id int, annotator_id string, uploaded_at timestamp, file_name string, payload string")
+    assert {r.import_id: r.reason for r in IM.rejected_imports(df).collect()} == {0: "invalid_json", 1: "invalid_json"}
+    assert [r.key for r in IM.merge_imports(df).collect()] == ["d"]

@@ -25,6 +25,28 @@ def test_row_index_on_filtered_subset(spark, sf001):
     assert [p for _, p in got] == list(range(len(got)))
 
 
+def test_row_index_of_wide_table(spark):
+    """Enough rows that range boundaries are sampled, and columns beyond the order."""
+    wide = spark.range(200_000).select(F.xxhash64("id").alias("k"), "id", F.repeat(F.lit("x"), 50).alias("text"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = I.with_row_index(wide, ["k", "id"], num_partitions=7).select("k", "position").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    rows = rows.sort_values("k")
+    assert list(rows.position) == list(range(200_000))
+
+
+def test_context_keeps_times_that_a_zone_skips(spark):
+    df = spark.sql("select 1L as original_index, timestamp_ntz'2024-03-10 02:30:00' as at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert I.with_context(df, "text", ["at"]).first().context[0].value == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_select_output_columns(spark):
     df = spark.createDataFrame([(0, "a", 1, "s")], "original_index long, text string, n int, other string")
     assert I.select_output_columns(df, "text", ["n", "missing", "text"]).columns == ["original_index", "n", "text"]

@@ -203,3 +203,9 @@ def test_untouched_is_a_subset_of_incomplete(spark, sf001):
     untouched = {(r.email, r.original_index) for r in jobs.untouched_items(spark, sf001).collect()}
     incomplete = {(r.email, r.original_index) for r in jobs.incomplete_items(spark, sf001).collect()}
     assert untouched and untouched <= incomplete
+
+
+def test_features_of_several_tasks_are_counted_together(spark):
+    df = spark.createDataFrame([("u", "a, b", "c"), ("u", "a", None)], "annotator_id string, x string, y string")
+    counts = {r.feature: r["count"] for r in R.feature_distribution(df, "x", "y").collect()}
+    assert counts == {"a": 2, "b": 1, "c": 1}

@@ -8,6 +8,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from compare import highlighted
 from labelspark.functions import text as TX
 from labelspark.operators import annotations as A
 from labelspark.operators import edits as E
@@ -26,14 +27,6 @@ def py_clean(t):
     return "" if t is None else re.sub(r"\s+", " ", t).strip()
 
 
-def py_highlight(t, ws, color):
-    ws = [w.strip() for w in ws if w.strip()]
-    if t is None or not ws:
-        return t
-    pattern = "(" + "|".join(re.escape(w) for w in ws) + ")"
-    return re.sub(pattern, lambda m: f'<span style="color: {color}; font-weight: bold;">{m.group()}</span>', t, flags=re.I)
-
-
 @SETTINGS
 @given(values=texts, ws=words)
 def test_text_matches_python(spark, values, ws):
@@ -49,7 +42,7 @@ def test_text_matches_python(spark, values, ws):
         assert r.c == py_clean(r.t)
         assert r.cc == r.c
         assert "  " not in r.c and r.c == r.c.strip(" ")
-        assert r.h == py_highlight(r.t, ws, "#abc")
+        assert r.h == highlighted(r.t, ws, "#abc")
 
 
 TASKS = [

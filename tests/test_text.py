@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from compare import highlighted
 from labelspark.functions import text as TX
 from labelspark.plans import jobs
 
@@ -22,14 +23,6 @@ def py_clean(t):
     return "" if t is None else re.sub(r"\s+", " ", t).strip()
 
 
-def py_highlight(t, words, color):
-    words = [w.strip() for w in words if w.strip()]
-    if t is None or not words:
-        return t
-    pattern = "(" + "|".join(re.escape(w) for w in words) + ")"
-    return re.sub(pattern, lambda m: SPAN.format(c=color, m=m.group()), t, flags=re.IGNORECASE)
-
-
 def test_clean_text_cases(spark):
     c = TX.clean_text("t")
     assert one(spark, c, None) == ""
@@ -94,9 +87,9 @@ def test_clean_and_highlight_match_python_on_corpus(spark, sf001):
     assert rows
     for r in rows:
         assert r["clean"] == py_clean(r["text"]), r["original_index"]
-        assert r["hl"] == py_highlight(r["text"], p.highlight_words, p.highlight_color), r["original_index"]
+        assert r["hl"] == highlighted(r["text"], p.highlight_words, p.highlight_color), r["original_index"]
         escaped = html.escape(py_clean(r["text"]), quote=True)
-        assert r["review"] == py_highlight(escaped, p.highlight_words, p.highlight_color), r["original_index"]
+        assert r["review"] == highlighted(escaped, p.highlight_words, p.highlight_color), r["original_index"]
 
 
 def test_blank_text(spark):
