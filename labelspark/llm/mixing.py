@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Groups of documents whose words are summed before the running total; no source is ever in one task.
 BUCKETS = 1024
 BLOCKS_PER_SHARD = 32
+#: Parts that each shard of the mixed documents is written in.
+SLICES = 256
 
 
 def text_size(text: str | Column = "text") -> Column:
@@ -103,8 +105,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repea
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, shards: int = 16, seed: int = 0) -> DataFrame:
-    """The mixed documents, copies included, dealt to shards and shuffled within each."""
+    """The mixed documents, copies included, dealt to shards and shuffled within each.
+
+    A shard is written in ``SLICES`` random parts, so that none is a single task.
+    """
     planned = plan_mix(docs, weights, most_repeats, shards, seed)
     copies = planned.select(*docs.columns, F.posexplode("places").alias("_copy", "_shard"))
     copies = copies.withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy"))
-    return copies.repartition("_shard").sortWithinPartitions("_shard", "_order").select(*docs.columns)
+    slot = F.pmod(F.xxhash64("_order"), F.lit(SLICES))
+    return copies.withColumn("_slice", slot).repartition("_shard", "_slice").sortWithinPartitions("_shard", "_slice", "_order").select(*docs.columns)

@@ -30,18 +30,22 @@ LOOSE = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++",
     "number": r"[+(]?[0-9](?:[\x20().\x2F-]{0,3}[0-9]){6,}+",
 }
-FEATURES = {
-    "length": F.char_length("value").cast("double"),
-    "digits": character_count("value", "0-9"),
-    "letters": character_count("value", "A-Za-z"),
-    "dots": character_count("value", "."),
-    "separators": character_count("value", r"\x20()\x2F-"),
-    "plus": F.col("value").startswith("+").cast("double"),
-    "at": F.col("value").contains("@").cast("double"),
-    "after_space": F.col("before").rlike(r"\s$").cast("double"),
-    "after_letter": F.col("before").rlike(r"\p{L}$").cast("double"),
-    "after_sign": F.col("before").rlike(r"[=:#]\s*$").cast("double"),
-}
+
+
+def features() -> dict[str, Column]:
+    """What the trees see of a candidate."""
+    return {
+        "length": F.char_length("value").cast("double"),
+        "digits": character_count("value", "0-9"),
+        "letters": character_count("value", "A-Za-z"),
+        "dots": character_count("value", "."),
+        "separators": character_count("value", r"\x20()\x2F-"),
+        "plus": F.col("value").startswith("+").cast("double"),
+        "at": F.col("value").contains("@").cast("double"),
+        "after_space": F.col("before").rlike(r"\s$").cast("double"),
+        "after_letter": F.col("before").rlike(r"\p{L}$").cast("double"),
+        "after_sign": F.col("before").rlike(r"[=:#]\s*$").cast("double"),
+    }
 
 
 def _luhn(digits: Column) -> Column:
@@ -69,7 +73,7 @@ def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFr
     and the threshold is the lowest score from which on at least ``precision``
     of the held-out spans are true.
     """
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates.withColumns(FEATURES))
+    table = VectorAssembler(inputCols=list(features()), outputCol="features").transform(candidates.withColumns(features()))
     sample = table.limit(sample_rows).select("features", "label", F.pmod(F.xxhash64("value"), F.lit(5)).alias("fold")).checkpoint()
     train = sample.where("fold > 0")
     if len(train.select("label").distinct().take(2)) < 2:

@@ -22,23 +22,26 @@ CREDENTIAL_NAMES = "token|secret|passw|api.?key|credential|auth"
 #: Prefixes that providers give to their keys.
 KNOWN_PREFIXES = "^(AKIA|ASIA|ghp_|gho_|xoxb-|xoxp-|sk_live_|AIza|glpat-)"
 
-_BEFORE = F.lower("before")
-FEATURES = {
-    "length": F.char_length("value").cast("double"),
-    "digits": character_count("value", "0-9") / F.char_length("value"),
-    "capitals": character_count("value", "A-Z") / F.char_length("value"),
-    "transitions": F.size(F.regexp_extract_all("value", F.lit("([0-9]+|[a-z]+|[A-Z]+)"), F.lit(1))) / F.char_length("value"),
-    "words": F.char_length(F.regexp_replace("value", r"(?i)(?:[b-df-hj-np-tv-z]{0,2}[aeiou][b-df-hj-np-tv-z]{0,2}){3,}", "")) / F.char_length("value"),
-    "path_depth": F.size(F.split(F.coalesce("path", F.lit("")), "/")).cast("double"),
-    "test_path": F.coalesce(F.col("path").rlike("(?i)test|example|sample"), F.lit(False)).cast("double"),
-    "named": _BEFORE.rlike(CREDENTIAL_NAMES).cast("double"),
-    "assigned": _BEFORE.rlike(r"[=:]\s*[\x22\x27]?$").cast("double"),
-}
+
+def features() -> dict[str, Column]:
+    """What the trees see of a candidate."""
+    before = F.lower("before")
+    return {
+        "length": F.char_length("value").cast("double"),
+        "digits": character_count("value", "0-9") / F.char_length("value"),
+        "capitals": character_count("value", "A-Z") / F.char_length("value"),
+        "transitions": F.size(F.regexp_extract_all("value", F.lit("([0-9]+|[a-z]+|[A-Z]+)"), F.lit(1))) / F.char_length("value"),
+        "words": F.char_length(F.regexp_replace("value", r"(?i)(?:[b-df-hj-np-tv-z]{0,2}[aeiou][b-df-hj-np-tv-z]{0,2}){3,}", "")) / F.char_length("value"),
+        "path_depth": F.size(F.split(F.coalesce("path", F.lit("")), "/")).cast("double"),
+        "test_path": F.coalesce(F.col("path").rlike("(?i)test|example|sample"), F.lit(False)).cast("double"),
+        "named": before.rlike(CREDENTIAL_NAMES).cast("double"),
+        "assigned": before.rlike(r"[=:]\s*[\x22\x27]?$").cast("double"),
+    }
 
 
 def weak_label() -> Column:
     """1 for findings with a provider's prefix or assigned to a credential's name, else 0."""
-    named = _BEFORE.rlike(rf"(?:{CREDENTIAL_NAMES})\w*[\x22\x27]?\s*[=:]\s*[\x22\x27]?$") & F.col("value").rlike("[0-9]")
+    named = F.lower("before").rlike(rf"(?:{CREDENTIAL_NAMES})\w*[\x22\x27]?\s*[=:]\s*[\x22\x27]?$") & F.col("value").rlike("[0-9]")
     return (named | F.col("value").rlike(KNOWN_PREFIXES)).cast("double")
 
 
@@ -54,14 +57,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     docs = docs.select("doc_id", "text", F.col(path).cast("string").alias("path"))
     rows, found = scan(docs, FINDING, ("path",))
     found = found.withColumn("label", weak_label()).checkpoint()
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(features()), outputCol="features")
     known = (found if labelled is None else labelled).limit(sample_rows)
-    known = assembler.transform(known.withColumns(FEATURES)).select("features", "label").checkpoint()
+    known = assembler.transform(known.withColumns(features())).select("features", "label").checkpoint()
     if len(known.select("label").distinct().take(2)) < 2:
         judged = found.withColumn("score", F.col("label"))
     else:
         forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=1).fit(known)
-        judged = forest.transform(assembler.transform(found.withColumns(FEATURES))).withColumn("score", vector_to_array("probability")[1])
+        judged = forest.transform(assembler.transform(found.withColumns(features()))).withColumn("score", vector_to_array("probability")[1])
     span = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "score")
     secrets = judged.where(F.col("score") >= threshold).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
     none = F.array().cast("array<struct<start: bigint, end: bigint, score: double>>")
