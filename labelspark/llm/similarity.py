@@ -68,7 +68,7 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """Estimated number of documents of each hashed shingle, above the mean of all counters."""
+    """Number of documents of each hashed shingle, with those that share its counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -77,9 +77,7 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
             total += np.bincount((runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         return total
 
-    counts = sum_arrays(docs, count, 1 << COUNTER_BITS)
-    mean = counts.mean()
-    return np.maximum(counts - mean - 4 * np.sqrt(mean), 0).astype(np.float32)
+    return sum_arrays(docs, count, 1 << COUNTER_BITS).astype(np.float32)
 
 
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -90,15 +88,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shingles, which it deals out.
     """
     counts = _shingle_counts(docs, width)
+    mean = counts.mean(dtype=np.float64)
+    noise = mean + 4 * np.sqrt(mean)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             runs, bounds = _shingle_sets(batch, width)
             sizes = np.diff(bounds)
-            popular = counts[(runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)].astype(np.float64)
+            seen = counts[(runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((runs, popular, owner))
-            runs, popular = runs[order], popular[order]
+            order = np.lexsort((runs, seen, owner))
+            runs, popular = runs[order], np.maximum(seen[order] - noise, 0)
             place = np.arange(len(runs)) - bounds[owner]
             base = sizes - -(-percent * sizes // 100) + 1
             cost = np.concatenate(([0], np.cumsum(popular + 1)))
