@@ -51,36 +51,16 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-@lru_cache(maxsize=1)
-def _code_stamp() -> str:
-    """A digest of this package's code: state written by other code is not reused."""
-    h = hashlib.sha1()
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, dirs, files in sorted(os.walk(root)):
-        dirs.sort()
-        for f in sorted(files):
-            if f.endswith((".py", ".sql")):
-                with open(os.path.join(folder, f), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
 def project_dir(spark: SparkSession, d: str, job: str) -> str:
     """A stable folder for one job of one project, below the shared work folder.
 
     Saving again into it adds a version next to the previous one, and a
-    stream started again resumes from its checkpoint.  The folder is keyed by
-    the tables' location and file stamps and by the code, so changed tables
-    or code start afresh.
+    stream started again resumes from its checkpoint.  The folder is named
+    by the tables' location alone, so it outlives changes of the tables; to
+    start a job afresh, give it another work folder.
     """
-    stamp = [os.path.abspath(d), _code_stamp()]
-    for name in ("segments", "label_edits", "saved_labels", "project_settings"):
-        try:
-            st = os.stat(table_path(d, name))
-            stamp.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            stamp.append(f"{name}:-")
-    digest = hashlib.sha1("|".join(stamp).encode("utf-8")).hexdigest()[:16]
+    place = d if "://" in d else os.path.abspath(d)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return os.path.join(work_root(spark), "projects", digest, job)
 
 

@@ -19,8 +19,8 @@ corrected at any time; the state is one row per edited cell.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +81,8 @@ class LabelStream:
     """Where a label stream keeps its state and output.
 
     ``root`` holds ``labels/`` (snapshot versions), ``changes/`` (the cells
-    each batch changed), ``quarantine/`` (one folder per batch),
-    ``reports/<name>/`` (report versions) and ``checkpoints/``.  Running again with the same root resumes where the
+    each batch changed), ``quarantine/`` (one folder per batch) and
+    ``checkpoints/``.  Running again with the same root resumes where the
     previous run stopped.
     """
 
@@ -91,8 +91,7 @@ class LabelStream:
     items: DataFrame
     tasks: Sequence[Task]
     copy_columns: Sequence[str] = ("datetime", "text")
-    reports: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
-    fold: bool = True  # keep the label snapshots (and reports)
+    fold: bool = True  # keep the label snapshots
     quarantine: bool = True  # keep the quarantine table
 
     @property
@@ -107,9 +106,6 @@ class LabelStream:
     def quarantine_root(self) -> str:
         return f"{self.root}/quarantine"
 
-    def report_root(self, name: str) -> str:
-        return f"{self.root}/reports/{name}"
-
     def label_columns(self) -> list[str]:
         return [*ROW, *self.copy_columns, *[t.column for t in self.tasks]]
 
@@ -147,10 +143,7 @@ class LabelStream:
         applied = [t.column for t in self.tasks]
         folded = E.combine_updates(base, updates, self.tasks, applied, self.copy_columns)
         # Non-empty: it holds at least the rows of the changed cells.
-        path = SN.save_snapshot(folded, self.labels_root, version=batch_id, allow_empty=True)
-        saved = spark.read.parquet(path).select(*self.label_columns())
-        for name, report in self.reports.items():
-            SN.save_snapshot(report(saved), self.report_root(name), version=batch_id, partition_by=(), allow_empty=True)
+        SN.save_snapshot(folded, self.labels_root, version=batch_id, allow_empty=True)
 
     def _quarantine(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -191,9 +184,3 @@ class LabelStream:
         if not versions:
             return None
         return spark.read.parquet(*[SN.version_path(self.quarantine_root, v) for v in versions])
-
-    def latest_report(self, spark: SparkSession, name: str) -> DataFrame:
-        latest = SN.latest_snapshot(spark, self.report_root(name))
-        if latest is not None:
-            return latest
-        return self.reports[name](self.current(spark))

@@ -1,40 +1,36 @@
 """Streaming jobs over a project folder: label edits read as a stream.
 
-Each job streams ``label_edits`` from the folder, folds it into the saved
-labels with :class:`~labelspark.streaming.edits.LabelStream` (checkpointed,
-one snapshot version per micro-batch) and returns the final table or report
-read back from what the stream wrote.
+One stream folds ``label_edits`` into the saved labels with
+:class:`~labelspark.streaming.edits.LabelStream` (checkpointed, one snapshot
+version per micro-batch).  The label table and all reports come from it: each
+job first folds in the edits that arrived since any of them ran, then builds
+its result from the newest labels and the current annotators.  A second stream
+keeps the quarantine.  Edits are append-only: new ones arrive as new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelspark.operators import reports as R
 from labelspark.operators import queues as Q
+from labelspark.operators import reports as R
+from labelspark.operators.edits import quarantine_edits
 from labelspark.plans import jobs
-from labelspark.sources import snapshots as SN
 from labelspark.sources.tables import read_table, table_path
 from labelspark.streaming.edits import LabelStream, edit_stream
 
 
-def _label_stream(
-    spark: SparkSession, d: str, job: str, reports=None, fold: bool = True, quarantine: bool = True
-) -> LabelStream:
-    """The job's label stream; running the job again resumes it."""
+def _run(spark: SparkSession, d: str, name: str, fold: bool = True, quarantine: bool = False) -> LabelStream:
+    """A project's stream after all edits that have arrived; it resumes where it stopped."""
     p = jobs.project(spark, d)
-    return LabelStream(
-        root=jobs.project_dir(spark, d, job),
+    stream = LabelStream(
+        root=jobs.project_dir(spark, d, name),
         initial=jobs.resumed(spark, d, ["datetime", "text", *p.label_columns]),
         items=read_table(spark, d, "segments"),
         tasks=p.tasks,
-        reports=reports or {},
         fold=fold,
         quarantine=quarantine,
     )
-
-
-def _run(spark: SparkSession, d: str, stream: LabelStream) -> LabelStream:
     schema = read_table(spark, d, "label_edits").schema
     stream.run(edit_stream(spark, table_path(d, "label_edits"), schema))
     return stream
@@ -42,74 +38,40 @@ def _run(spark: SparkSession, d: str, stream: LabelStream) -> LabelStream:
 
 def stream_label_edits(spark: SparkSession, d: str) -> DataFrame:
     """The newest label snapshot after every streamed edit is folded in."""
-    stream = _run(spark, d, _label_stream(spark, d, "stream_label_edits"))
-    return stream.current(spark)
+    return _run(spark, d, "label_stream").current(spark)
 
 
 def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """The quarantine table the stream appended invalid edits to."""
-    stream = _run(spark, d, _label_stream(spark, d, "stream_edit_quarantine", fold=False))
+    stream = _run(spark, d, "quarantine_stream", fold=False, quarantine=True)
     q = stream.quarantined(spark)
     if q is None:
-        from labelspark.operators.edits import quarantine_edits
-
         return quarantine_edits(read_table(spark, d, "label_edits"), stream.items, stream.tasks).limit(0)
     return q
 
 
-def _report(spark: SparkSession, d: str, name: str, build) -> DataFrame:
-    stream = _label_stream(spark, d, f"stream_{name}", reports={name: build}, quarantine=False)
-    _run(spark, d, stream)
-    return stream.latest_report(spark, name)
-
-
-def _labeling_progress(spark, d):
+def stream_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
+    """Per-annotator labeling progress from the newest streamed labels."""
     annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return lambda labels: R.labeling_progress(annotators, labels, items)
+    return R.labeling_progress(annotators, stream_label_edits(spark, d), items)
 
 
-def _completion_progress(spark, d):
-    p = jobs.project(spark, d)
-    cols = [t.column for t in p.classification]
+def stream_completion_progress(spark: SparkSession, d: str) -> DataFrame:
+    """Per-annotator touched and complete counts from the newest streamed labels."""
     annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return lambda labels: R.completion_progress(annotators, labels, items, cols).drop("percent_complete")
+    return R.completion_progress(annotators, stream_label_edits(spark, d), items, _class_columns(spark, d)).drop("percent_complete")
 
 
-def _class_distribution(spark, d):
-    p = jobs.project(spark, d)
-    cols = [t.column for t in p.classification]
-    return lambda labels: R.class_distribution(labels, cols, with_rank=False)
+def stream_class_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Per-annotator label counts per task from the newest streamed labels."""
+    return R.class_distribution(stream_label_edits(spark, d), _class_columns(spark, d), with_rank=False)
 
 
-def _work_queue(spark, d):
-    p = jobs.project(spark, d)
-    cols = [t.column for t in p.classification]
+def stream_work_queue(spark: SparkSession, d: str) -> DataFrame:
+    """Per-annotator pending and complete counts and first pending item, from the newest streamed labels."""
     annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    # The item numbering does not change while edits stream in: it is written
-    # once to the stream's folder and read by every micro-batch.
-    root = f"{jobs.project_dir(spark, d, 'stream_work_queue')}/item_positions"
-    if 1 not in SN.list_versions(spark, root):
-        SN.save_snapshot(Q.item_positions(items), root, version=1, partition_by=(), allow_empty=True)
-    positions = SN.read_version(spark, root, 1)
-    return lambda labels: Q.work_queue(annotators, items, labels, cols, positions)
-
-
-def stream_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator labeling progress, saved after every micro-batch."""
-    return _report(spark, d, "labeling_progress", _labeling_progress(spark, d))
-
-
-def stream_completion_progress(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator touched and complete counts, saved after every micro-batch."""
-    return _report(spark, d, "completion_progress", _completion_progress(spark, d))
-
-
-def stream_class_distribution(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator label counts per task, saved after every micro-batch."""
-    return _report(spark, d, "class_distribution", _class_distribution(spark, d))
+    return Q.work_queue(annotators, items, stream_label_edits(spark, d), _class_columns(spark, d))
 
 
-def stream_work_queue(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator pending and complete counts and first pending item,
-    saved after every micro-batch."""
-    return _report(spark, d, "work_queue", _work_queue(spark, d))
+def _class_columns(spark: SparkSession, d: str) -> list[str]:
+    return [t.column for t in jobs.project(spark, d).classification]

@@ -121,3 +121,41 @@ def test_stream_hand_cases_across_a_restart(spark, tmp_path):
     got = {r.original_index: (r.text, r.a_label, r.t_features) for r in stream.current(spark).collect()}
     assert got == {0: ("zero", "True", ""), 1: ("saved", "", "x, y")}
     assert [r.edit_id for r in stream.quarantined(spark).collect()] == [5]
+
+
+def test_saved_state_outlives_changed_tables(spark, sf0001, tmp_path):
+    from labelspark.operators import reports as R
+    from labelspark.sources import snapshots as SN
+    from labelspark.streaming import jobs as stream_jobs
+
+    folder = str(tmp_path / "project")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("segments", "saved_labels", "annotators", "project_settings", "label_edits")}
+    parts = _write_parts(tables.pop("label_edits"), str(tmp_path / "staging"), [0.0, 0.5, 1.01])
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    os.makedirs(f"{folder}/label_edits.parquet")
+
+    def publish(part, name):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.rename(f"{part}/{f}", f"{folder}/label_edits.parquet/{name}-{f}")
+
+    publish(parts[0], "a")
+    stream_jobs.stream_labeling_progress(spark, folder)
+    saved = _rows(jobs.save_label_snapshot(spark, folder))
+    publish(parts[1], "b")
+    # A made-up login that joins the project between the runs.
+    new = spark.createDataFrame([("new@example.com",)], "email string")
+    tables["annotators"].unionByName(new, allowMissingColumns=True).write.parquet(f"{folder}/new.parquet")
+    os.rename(f"{folder}/annotators.parquet", f"{folder}/old.parquet")
+    os.rename(f"{folder}/new.parquet", f"{folder}/annotators.parquet")
+
+    got = stream_jobs.stream_labeling_progress(spark, folder)
+    want = R.labeling_progress(spark.read.parquet(f"{folder}/annotators.parquet"), jobs.current_labels(spark, folder), tables["segments"])
+    assert "new@example.com" in {row.email for row in got.collect()}
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    assert len(SN.list_versions(spark, f"{jobs.project_dir(spark, folder, 'label_stream')}/labels")) == 2
+
+    os.rename(f"{folder}/saved_labels.parquet", f"{folder}/old_labels.parquet")
+    tables["saved_labels"].limit(0).write.parquet(f"{folder}/saved_labels.parquet")
+    assert _rows(jobs.save_label_snapshot(spark, folder)) == saved
