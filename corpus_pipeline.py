@@ -13,12 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from labelspark.llm import contamination, mixing, packing, quality, similarity
+from labelspark.llm.toxicity import read_labels
 from labelspark.session import work_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.filter_documents(docs)
+    return quality.filter_documents(docs, quality.learned_rules(docs, read_labels(spark, sf_dir)))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

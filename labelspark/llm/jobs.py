@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, similarity
 from labelspark.llm import private_data as private_data_search
 from labelspark.llm import secrets as secret_search
+from labelspark.llm.toxicity import read_labels
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,7 +27,8 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of each document."""
-    return quality.quality_report(_table(spark, tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents")
+    return quality.quality_report(docs, quality.learned_rules(docs, read_labels(spark, tables_dir)))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,9 +31,10 @@ from labelspark.llm.textarrays import (
     word_hashes,
     word_runs,
 )
+from labelspark.llm.toxicity import learn_toxic_marks
 from labelspark.session import ship_package
 
-#: Insults; a document in which they are frequent is rejected.
+#: Insults; a document in which they are frequent is rejected, also where no labels are at hand.
 BLOCKED_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -148,6 +149,21 @@ RULES = (
 )
 
 
+def learned_rules(docs: DataFrame, labels: DataFrame | None) -> tuple[Rule, ...]:
+    """``RULES``, with the one against insults extended to what labelled toxic documents have in common.
+
+    Without labels, or if nothing can be learned from them, these are ``RULES``.
+    """
+    marks = None if labels is None else learn_toxic_marks(docs, labels)
+    if marks is None:
+        return RULES
+
+    def toxic(column: pa.Array) -> np.ndarray:
+        return _insulting(column) | marks.rejects(column)
+
+    return tuple(Rule("toxic", toxic) if rule.rejects is _insulting else rule for rule in RULES)
+
+
 class Cascade:
     """Rules in the order that rejects the most per second on the first texts seen."""
 
