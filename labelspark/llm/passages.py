@@ -1,7 +1,8 @@
 """Remove passages that repeat across the corpus, by sliding runs of sentences.
 
-From each sentence on, the shortest run of consecutive sentences that is long
-enough is hashed. Runs with the same words are brought together over all
+For each sentence, the shortest runs of consecutive sentences that are long
+enough and begin or end with it are hashed, so that every sentence of a repeated
+passage is in a run that does not leave the passage. Runs with the same words are brought together over all
 documents, and every sentence in a run that is not the first of its kind goes.
 """
 
@@ -20,7 +21,7 @@ from labelspark.session import ship_package
 
 
 def sentence_runs(texts: Texts, least_words: int) -> tuple[Passages, np.ndarray]:
-    """Runs of at least two sentences and ``least_words`` words, and their hashes.
+    """Shortest runs of at least two sentences and ``least_words`` words from and up to each sentence, and their hashes.
 
     A sentence ends at a line's end or at ``.``, ``!`` or ``?`` before white
     space. A sentence of twice ``least_words`` is a run of its own. A run's mark
@@ -42,7 +43,12 @@ def sentence_runs(texts: Texts, least_words: int) -> tuple[Passages, np.ndarray]
     stop = np.searchsorted(after, first + least_words)
     stop = np.where(long, sentence + 1, np.maximum(stop, sentence + 2))
     whole = stop <= np.searchsorted(first, words.bounds[1:])[owner]
-    sentence, stop, owner = sentence[whole], stop[whole], owner[whole]
+    start = np.searchsorted(first, after[1:] - least_words, "right") - 1
+    start = np.where(long, sentence, np.minimum(start, sentence - 1))
+    inside = start >= np.searchsorted(first, words.bounds[:-1])[owner]
+    both = np.concatenate((sentence[whole] * len(after) + stop[whole], start[inside] * len(after) + sentence[inside] + 1))
+    sentence, stop = np.divmod(np.unique(both), len(after))
+    owner = owner[sentence]
     runs = range_hashes(hashes, first[sentence], after[stop])
     begins = words.starts[first[sentence]]
     ends = np.where(after[stop] < words.bounds[1:][owner], np.append(words.starts, 0)[after[stop]], texts.offsets[1:][owner])

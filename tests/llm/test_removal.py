@@ -48,3 +48,16 @@ def test_repeated_passages_stay_once(spark):
         assert texts_of[i + 1] == f"{own[2 * i]} {own[2 * i + 1]}"
     assert (texts_of[50], texts_of[51], texts_of[52].strip()) == (None, "", "")
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_whole_passage_goes_whatever_its_sentences(spark):
+    rng = random.Random(5)
+    rows, own = [], []
+    for k, sizes in enumerate([(35, 5, 12), (45, 4), (4, 45), (3, 3, 30, 3), (8, 8, 8), (12, 8)]):
+        shared = " ".join(sentence(rng, n) for n in sizes)
+        for copy in range(2):
+            own.append((sentence(rng), sentence(rng)))
+            rows.append((2 * k + copy, f"{own[-1][0]} {shared} {own[-1][1]}", ""))
+    found = {r.doc_id: r.text for r in passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc, text, _ in rows:
+        assert found[doc] == (" ".join(own[doc]) if doc % 2 else text)
