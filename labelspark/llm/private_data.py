@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelspark.llm.draws import draw_each
 from labelspark.llm.spans import character_count, scan
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -69,18 +70,19 @@ def _passes() -> Column:
 def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame | None:
     """Candidates that the trees score above the calibrated threshold.
 
-    The trees learn from up to ``sample_rows`` spans. Every fifth is held out,
-    and the threshold is the lowest score from which on at least ``precision``
-    of the held-out spans are true.
+    A fifth of the spans, by their values, is held out. The trees learn from a
+    sample of up to about ``sample_rows`` of the others, half of them true if
+    there are enough. The threshold is the lowest score from which on at least
+    ``precision`` of all held-out spans are true.
     """
     table = VectorAssembler(inputCols=list(features()), outputCol="features").transform(candidates.withColumns(features()))
-    sample = table.limit(sample_rows).select("features", "label", F.pmod(F.xxhash64("value"), F.lit(5)).alias("fold")).checkpoint()
-    train = sample.where("fold > 0")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    train = draw_each(table.where(~held_out), ["label"], ["row", "span"], sample_rows // 2).select("features", "label").checkpoint()
     if len(train.select("label").distinct().take(2)) < 2:
         return None
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(train)
     score = F.round(vector_to_array("probability")[1], 2)
-    held = model.transform(sample.where("fold = 0")).groupBy(score.alias("score")).agg(F.sum("label").alias("true"), F.count("*").alias("all")).collect()
+    held = model.transform(table.where(held_out)).groupBy(score.alias("score")).agg(F.sum("label").alias("true"), F.count("*").alias("all")).collect()
     threshold, true, every = None, 0.0, 0
     for row in sorted(held, key=lambda row: -row.score):
         true, every = true + row["true"], every + row["all"]

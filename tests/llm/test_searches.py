@@ -71,6 +71,15 @@ def test_secrets_found_and_false_alarms_removed(spark):
             assert s.start == len("config api_key = ")
 
 
+def test_added_spans_do_not_depend_on_the_first_documents(spark):
+    rows = [(i, f"order 55-{i:04d}-12-{i * 7:04d} shipped") for i in range(400)]
+    rows += [(1000 + i, f"mail to user{i}@mail.example.org today") for i in range(300)]
+    rows += [(2000 + i, f"mail to user{i}@müller{i}.example today") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = private_data.find_private_data(docs, sample_rows=100).where("doc_id >= 2000").collect()
+    assert [len(row.added) for row in found] == [1] * 5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert private_data.find_private_data(docs).count() == 0
