@@ -80,6 +80,22 @@ def test_added_spans_do_not_depend_on_the_first_documents(spark):
     assert [len(row.added) for row in found] == [1] * 5
 
 
+def test_rare_secrets_after_many_false_alarms(spark):
+    rows = [(i, f"see documentation/internationalization/page{i} for more", "doc/readme") for i in range(400)]
+    rows += [(1000 + i, f"then they wrote ghp_{i * 7919:08d}aB3xK9{i * 104729:010d}Qz on the wall", "doc/readme") for i in range(6)]
+    rows += [(2000, f"password = {'4f9a' * 6}", "doc/readme")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    found = secrets.find_secrets(docs, sample_rows=100).where("size(secrets) > 0").collect()
+    assert {row.doc_id for row in found} == {*range(1000, 1006), 2000}
+
+
+def test_word_letters_come_from_the_corpus(spark):
+    docs = spark.createDataFrame([("the garden gate",), ("a garden",), ("Garden!",), ("xkqz",)], "text string")
+    found = spark.createDataFrame([("gardenXkqz0123456",), ("0123456789abcdefg",)], "value string")
+    counts = {row["value"]: row.word_chars for row in secrets.with_word_chars(found, docs).collect()}
+    assert counts == {"gardenXkqz0123456": 6, "0123456789abcdefg": 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert private_data.find_private_data(docs).count() == 0
