@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelspark.llm.rows import NUMBER, with_numbers
 from labelspark.llm.textarrays import ALPHANUMERIC, find_words, text_bytes, text_slices, word_hashes, word_runs
 from labelspark.session import ship_package, work_root
 
@@ -146,7 +147,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, s
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, shingle: int = 3) -> DataFrame:
     """The documents without any benchmark window, with all their columns.
 
-    Rows that share a ``doc_id`` go together; rows without one all stay.
+    Every row is judged by its own text, also if its ``doc_id`` is null or repeated.
     """
-    hit = find_contamination(docs, benchmark, width, shingle).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = with_numbers(docs)
+    found = find_contamination(rows.select(F.col(NUMBER).alias("doc_id"), "text"), benchmark, width, shingle)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias(NUMBER))
+    return rows.join(hit, NUMBER, "left_anti").select(docs.columns)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.llm.components import connected_components
+from labelspark.llm.rows import NUMBER, with_numbers
 from labelspark.llm.sums import sum_arrays
 from labelspark.llm.textarrays import SPACED, find_words, mix, text_bytes, text_slices, word_hashes, word_runs
 from labelspark.session import ship_package, work_root
@@ -251,10 +252,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of their group, with all columns.
+    """One document of each group, the one with the smallest ``doc_id``, with all columns.
 
-    Repeated rows of a ``doc_id`` that stays are all kept, and so are rows
-    without a ``doc_id``.
+    Every row is a document of its own, also if its ``doc_id`` is null or
+    repeated; rows without one give way to the others of their group.
     """
-    dropped = similar_documents(docs.select("doc_id", "text"), width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_numbers(docs)
+    groups = similar_documents(rows.select(F.col(NUMBER).alias("doc_id"), "text"), width, percent)
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias(NUMBER), "component_id").join(rows.select(NUMBER, "doc_id"), NUMBER)
+    groups = groups.select(NUMBER, "component_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", NUMBER).alias("place"))
+    stays = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = groups.join(stays, "component_id").where(F.col(f"place.{NUMBER}") != F.col(f"first.{NUMBER}")).select(NUMBER)
+    return rows.join(dropped, NUMBER, "left_anti").select(docs.columns)

@@ -46,7 +46,7 @@ def test_hits_equal_those_of_a_full_search(spark):
 
     clean = contamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {None} | {i for i, text in enumerate(texts) if not search(text, items)[1]}
+    assert {r.doc_id for r in clean.collect()} == {i for i, text in enumerate(texts) if not search(text, items)[1]}
 
 
 def test_empty_tables(spark):

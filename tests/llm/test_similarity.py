@@ -61,7 +61,7 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, "other words", None), (None, "a b c d e f", "z")]
     kept = similarity.drop_similar(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "n_shingles"]
-    assert {row.doc_id for row in kept.collect()} == {1, 3, None}
+    assert {row.doc_id for row in kept.collect()} == {1, 3}
 
 
 def test_empty_table(spark):
