@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, similarity
+from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, similarity, windows
 from labelspark.llm import private_data as private_data_search
 from labelspark.llm import secrets as secret_search
 from labelspark.llm.toxicity import read_labels
@@ -25,6 +25,11 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
 
 
+def windowed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of each document lie in windows that hold all sources by their shares."""
+    return windows.window_pieces(windows.pack_windows(_table(spark, tables_dir, "documents")))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of each document."""
     docs = _table(spark, tables_dir, "documents")
