@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, similarity, windows
+from labelspark.llm import contamination, language_model, lines, mixing, packing, passages, quality, search, similarity, windows
 from labelspark.llm import private_data as private_data_search
 from labelspark.llm import secrets as secret_search
 from labelspark.llm.toxicity import read_labels
@@ -43,6 +43,12 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item; ``ranked_documents.sql`` states the same in SQL."""
+    found = search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix of all sources takes from each document."""
     planned = mixing.plan_mix(_table(spark, tables_dir, "documents"))
