@@ -19,8 +19,10 @@ from labelspark.operators.common import replicate_small
 KEY = ["annotator_id", "original_index"]
 
 
-def resume_labels(saved: DataFrame, order_col: str = "file_row", columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep the first row per (annotator_id, original_index) in file order.
+def resume_labels(
+    saved: DataFrame, order_col: str = "file_row", columns: Sequence[str] | None = None, key: Sequence[str] = KEY
+) -> DataFrame:
+    """Keep the first row per ``key``, by default (annotator_id, original_index), in file order.
 
     Aggregates with ``min_by`` so that the choice is partially computed on the
     map side before the shuffle; a key repeated many times costs no more than
@@ -30,11 +32,11 @@ def resume_labels(saved: DataFrame, order_col: str = "file_row", columns: Sequen
     that.
     """
     if columns is not None:
-        keep = [c for c in saved.columns if c in KEY or c in columns or c == order_col]
+        keep = [c for c in saved.columns if c in key or c in columns or c == order_col]
         saved = saved.select(*keep)
-    others = [c for c in saved.columns if c not in KEY]
-    first = saved.groupBy(*KEY).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_row"))
-    return first.select(*[F.col(c) if c in KEY else F.col(f"_row.`{c}`").alias(c) for c in saved.columns])
+    others = [c for c in saved.columns if c not in key]
+    first = saved.groupBy(*key).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_row"))
+    return first.select(*[F.col(c) if c in key else F.col(f"_row.`{c}`").alias(c) for c in saved.columns])
 
 
 def with_completeness(labels: DataFrame, classification_columns: Sequence[str]) -> DataFrame:

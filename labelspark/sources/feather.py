@@ -1,9 +1,9 @@
 """Feather (Arrow IPC file) reader and writer as a Spark Python data source.
 
-Spark has no built-in Feather format.  This source plans one input partition
-per range of record batches of each file, so a large file is read by many
-tasks, and every task opens its file on the executor with pyarrow.  Batches
-are cast to types Spark can hold before they are handed over: nanosecond
+Spark has no built-in Feather format.  This source plans input partitions from
+the files' sizes alone: small files share a partition, a large file's record
+batches are dealt to several.  Only the tasks open the files, with pyarrow, so
+planning costs one listing however many files there are.  Batches are cast to types Spark can hold before they are handed over: nanosecond
 times to microseconds, dictionary columns to their values, unsigned integers
 to the next wider signed type (uint64 to bigint, failing on overflow) and
 half floats to floats.
@@ -36,16 +36,23 @@ from pyspark.sql.datasource import (
     InputPartition,
     WriterCommitMessage,
 )
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 EXTENSION = ".feather"
 MANIFEST = "_SUCCESS"
-# Aim for input partitions of about this many bytes.
+# Aim for input partitions of about this many bytes, and never for smaller ones than the second.
 TARGET_SPLIT_BYTES = 64 << 20
+MIN_SPLIT_BYTES = 1 << 10
+# Where a row comes from: its file, its zero-based place in the whole file, and the file's columns.
+POSITION_SCHEMA = StructType(
+    [StructField("_file", StringType()), StructField("_row", LongType()), StructField("_columns", ArrayType(StringType()))]
+)
+POSITION_NAMES = POSITION_SCHEMA.names
 
 
-def _filesystem(path: str):
+def filesystem(path: str):
+    """The file system of a path or URI, and the path inside it."""
     fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
     return fs, inner
 
@@ -60,7 +67,7 @@ def list_feather_files(path: str) -> list[str]:
     Raises FileNotFoundError for a missing path and ValueError for a file
     whose name does not end in .feather.
     """
-    fs, inner = _filesystem(path)
+    fs, inner = filesystem(path)
     info = fs.get_file_info(inner)
     if info.type == pafs.FileType.NotFound:
         raise FileNotFoundError(f"no such file or folder: {path}")
@@ -138,7 +145,9 @@ def _cast_batch(batch: pa.RecordBatch, target: pa.Schema) -> pa.RecordBatch:
     if batch.schema.equals(target):
         return batch
     columns = []
-    for arr, field in zip(batch.columns, target):
+    for field in target:
+        place = batch.schema.get_field_index(field.name)
+        arr = pa.nulls(batch.num_rows, field.type) if place < 0 else batch.column(place)
         if pa.types.is_dictionary(arr.type):
             arr = arr.dictionary_decode()
         if not arr.type.equals(field.type):
@@ -153,31 +162,48 @@ def _cast_batch(batch: pa.RecordBatch, target: pa.Schema) -> pa.RecordBatch:
 
 @dataclass
 class FeatherSplit(InputPartition):
-    path: str
-    first_batch: int  # -1: the file is not an IPC file; read it whole
-    last_batch: int
+    """Whole files, or share ``part`` of ``parts`` of one file's record batches."""
+
+    paths: list[str]
+    part: int = 0
+    parts: int = 1
 
 
 def _open(path: str):
-    fs, inner = _filesystem(path)
+    fs, inner = filesystem(path)
     return fs.open_input_file(inner)
 
 
-def plan_splits(path: str, target_bytes: int = TARGET_SPLIT_BYTES) -> list[FeatherSplit]:
-    splits = []
-    fs, inner = _filesystem(path)
-    size = fs.get_file_info(inner).size or 0
-    try:
-        with _open(path) as f:
-            n = ipc.open_file(f).num_record_batches
-    except pa.ArrowInvalid:
-        return [FeatherSplit(path, -1, -1)]
-    if n == 0:
+def plan_splits(paths: list[str], target_bytes: int = TARGET_SPLIT_BYTES) -> list[FeatherSplit]:
+    """Input partitions of about ``target_bytes``, planned without opening a file."""
+    if not paths:
         return []
-    per = max(1, int(n * target_bytes // max(size, 1)))
-    for start in range(0, n, per):
-        splits.append(FeatherSplit(path, start, min(n, start + per)))
-    return splits
+    fs, _ = filesystem(paths[0])
+    sizes = [info.size or 0 for info in fs.get_file_info([filesystem(path)[1] for path in paths])]
+    target, splits, together, filled = max(target_bytes, MIN_SPLIT_BYTES), [], [], 0
+    for path, size in zip(paths, sizes):
+        if size > target:
+            parts = -(-size // target)
+            splits += [FeatherSplit([path], part, parts) for part in range(parts)]
+            continue
+        if filled + size > target:
+            splits.append(FeatherSplit(together))
+            together, filled = [], 0
+        together.append(path)
+        filled += size
+    return splits + ([FeatherSplit(together)] if together else [])
+
+
+def _rows_before(path: str, batch: int) -> int:
+    """Rows in the record batches before ``batch``, from one column of each."""
+    if not batch:
+        return 0
+    with _open(path) as f:
+        schema = ipc.open_file(f).schema
+    fixed = [i for i, field in enumerate(schema) if pa.types.is_primitive(field.type)]
+    with _open(path) as f:
+        reader = ipc.open_file(f, options=ipc.IpcReadOptions(included_fields=fixed[:1] or [0]))
+        return sum(reader.get_batch(i).num_rows for i in range(batch))
 
 
 def read_file_schema(path: str) -> pa.Schema:
@@ -188,44 +214,61 @@ def read_file_schema(path: str) -> pa.Schema:
             pass
     import pyarrow.feather as feather
 
-    fs, inner = _filesystem(path)
+    fs, inner = filesystem(path)
     with fs.open_input_file(inner) as f:
         return feather.read_table(f).schema
 
 
 class FeatherReader(DataSourceReader):
-    def __init__(self, paths: list[str], schema: StructType, split_bytes: int = TARGET_SPLIT_BYTES):
+    def __init__(self, paths: list[str], schema: StructType, split_bytes: int = TARGET_SPLIT_BYTES, any_columns: bool = False):
         self.paths = paths
         self.spark_schema = schema
         self.split_bytes = split_bytes
+        self.any_columns = any_columns
+        self.positions = POSITION_NAMES[0] in schema.names
 
     def partitions(self):
-        out = []
-        for p in self.paths:
-            out.extend(plan_splits(p, self.split_bytes))
-        return out or [FeatherSplit("", 0, 0)]
+        return plan_splits(self.paths, self.split_bytes) or [FeatherSplit([])]
 
     def read(self, partition: FeatherSplit) -> Iterator[pa.RecordBatch]:
-        if not partition.path:
-            return
-        with _open(partition.path) as f:
-            if partition.first_batch < 0:
+        for path in partition.paths:
+            yield from self._read_file(path, partition.part, partition.parts)
+
+    def _read_file(self, path: str, part: int, parts: int) -> Iterator[pa.RecordBatch]:
+        with _open(path) as f:
+            try:
+                reader = ipc.open_file(f)
+            except pa.ArrowInvalid:
+                # Written before Feather files were IPC files: one table, read by the first share.
+                if part:
+                    return
                 import pyarrow.feather as feather
 
                 table = feather.read_table(f)
-                target = self._target(table.schema)
-                for b in table.to_batches():
-                    yield _cast_batch(b, target)
-                return
-            reader = ipc.open_file(f)
-            target = self._target(reader.schema)
-            for i in range(partition.first_batch, partition.last_batch):
-                yield _cast_batch(reader.get_batch(i), target)
+                schema, row, batches = table.schema, 0, iter(table.to_batches())
+            else:
+                first, last = (reader.num_record_batches * share // parts for share in (part, part + 1))
+                schema, row = reader.schema, _rows_before(path, first) if self.positions and first < last else 0
+                batches = (reader.get_batch(i) for i in range(first, last))
+            target = self._target(schema)
+            for batch in batches:
+                yield self._located(_cast_batch(batch, target), path, row, schema.names)
+                row += batch.num_rows
+
+    def _located(self, batch: pa.RecordBatch, path: str, row: int, names: list[str]) -> pa.RecordBatch:
+        """The batch with the columns of ``POSITION_SCHEMA`` if the schema has them."""
+        if not self.positions:
+            return batch
+        places = [pa.repeat(path, batch.num_rows), pa.array(range(row, row + batch.num_rows), pa.int64())]
+        columns = pa.array([names] * batch.num_rows, pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays([*batch.columns, *places, columns], [*batch.schema.names, *POSITION_NAMES])
 
     def _target(self, file_schema: pa.Schema) -> pa.Schema:
-        friendly = spark_friendly_schema(file_schema)
-        names = [f.name for f in self.spark_schema.fields]
-        if [f.name for f in friendly] != names:
+        fields = [f for f in self.spark_schema.fields if f.name not in POSITION_NAMES]
+        if self.any_columns:
+            return to_arrow_schema(StructType(fields))
+        friendly, names = spark_friendly_schema(file_schema), [f.name for f in fields]
+        if friendly.names != names:
             raise ValueError(f"file columns {friendly.names} differ from {names}")
         return friendly
 
@@ -250,7 +293,7 @@ class FeatherWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.taskAttemptId() if ctx else 0
-        fs, root = _filesystem(self.path)
+        fs, root = filesystem(self.path)
         writers: dict[str, tuple] = {}
         options = ipc.IpcWriteOptions(compression=self.compression) if self.compression else None
         try:
@@ -292,7 +335,7 @@ class FeatherWriter(DataSourceArrowWriter):
 
     def commit(self, messages) -> None:
         files = sorted(f for m in messages if m is not None for f in m.files)
-        fs, root = _filesystem(self.path)
+        fs, root = filesystem(self.path)
         fs.create_dir(root, recursive=True)
         with fs.open_output_stream(posixpath.join(root, MANIFEST)) as out:
             out.write(json.dumps({"files": files}).encode("utf-8"))
@@ -304,8 +347,9 @@ class FeatherWriter(DataSourceArrowWriter):
 class FeatherDataSource(DataSource):
     """``spark.read.format("feather")`` and ``df.write.format("feather")``.
 
-    Read options: ``path`` (a .feather file or a folder) and ``splitBytes``
-    (about how many bytes one input partition reads).  Write options:
+    Read options: ``path`` (a .feather file or a folder), ``splitBytes``
+    (about how many bytes one input partition reads) and ``anyColumns`` (files
+    may lack columns of the given schema, which are then null).  Write options:
     ``path`` (a folder that holds no dataset yet), ``partitionColumn`` (one
     folder per value) and ``compression`` (lz4, zstd or none).
     """
@@ -328,13 +372,13 @@ class FeatherDataSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         split = int(self.options.get("splitBytes", TARGET_SPLIT_BYTES))
-        return FeatherReader(self._paths(), schema, split)
+        return FeatherReader(self._paths(), schema, split, self.options.get("anyColumns") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> FeatherWriter:
         path = self.options.get("path")
         if not path:
             raise ValueError("a path is required")
-        fs, inner = _filesystem(path)
+        fs, inner = filesystem(path)
         if fs.get_file_info(posixpath.join(inner, MANIFEST)).type == pafs.FileType.File:
             raise FileExistsError(f"a dataset already exists at {path}")
         compression = self.options.get("compression", "lz4")
@@ -348,17 +392,30 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherDataSource)
 
 
-def read_feather(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
-    """Load Feather data with the schema stored in the files.
+def read_feather(
+    spark: SparkSession,
+    path: str,
+    split_bytes: int | None = None,
+    schema: StructType | None = None,
+    with_positions: bool = False,
+) -> DataFrame:
+    """Load Feather data, by default with the schema stored in the files.
 
     ``path`` is one .feather file or a folder of them; a missing path or a
-    file with another extension raises before any job runs.
+    file with another extension raises before any job runs.  With a ``schema``,
+    files may differ in their columns: those a file lacks are null.  Such a read
+    can also tell where each row stands (``with_positions`` adds the columns of
+    ``POSITION_SCHEMA``), whatever the file's batches and the tasks that read it.
     """
     list_feather_files(path)  # fail fast on bad paths
     register(spark)
     reader = spark.read.format("feather")
     if split_bytes:
         reader = reader.option("splitBytes", str(split_bytes))
+    if with_positions and schema is None:
+        raise ValueError("rows are placed only in reads with a schema")
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, *(POSITION_SCHEMA.fields if with_positions else [])])).option("anyColumns", "true")
     return reader.load(path)
 
 

@@ -9,11 +9,13 @@ import os
 import pyarrow as pa
 import pyarrow.ipc as ipc
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labelspark.sources import feather as FE
 from labelspark.sources import labels_json as LJ
 from labelspark.sources import snapshots as SN
 from labelspark.sources import text_formats as TF
+from labelspark.sources.label_files import load_annotations, resume_label_files
 
 
 def write_ipc(path, table, batch_rows=2):
@@ -142,16 +144,17 @@ def test_label_records_round_trip(spark, tmp_path):
     assert LJ.write_label_records(merged.limit(0), str(tmp_path / "none")) is None
 
 
-def test_load_annotations_from_files(spark, tmp_path):
-    from labelspark.sources.label_files import load_annotations
+LABELS = StructType([StructField(c, StringType()) for c in ("a_label", "topics_features")])
 
+
+def test_load_annotations_counts_places_in_each_file(spark, tmp_path):
     folder = tmp_path / "labels"
     a = spark.createDataFrame([("True", ""), ("False", "x")], "a_label string, topics_features string")
-    a.coalesce(1).write.parquet(str(folder / "part1"))
+    a.coalesce(1).write.parquet(str(folder / "user_0000000a"))
     b = spark.createDataFrame([("", "y")], "a_label string, topics_features string")
-    b.coalesce(1).write.parquet(str(folder / "part2"))
-    got = sorted(tuple(r) for r in load_annotations(spark, str(folder / "*"), annotator_id="user_1").collect())
-    assert got == [(0, "user_1", "True", ""), (1, "user_1", "False", "x"), (2, "user_1", "", "y")]
+    b.coalesce(1).write.parquet(str(folder / "user_0000000b"))
+    got = sorted(tuple(r) for r in load_annotations(spark, str(folder / "*")).collect())
+    assert got == [(0, "user_0000000a", "True", ""), (0, "user_0000000b", "", "y"), (1, "user_0000000a", "False", "x")]
     keyed = spark.createDataFrame(
         [(5, "u", "first"), (5, "u", "second"), (6, "u", "only")], "original_index long, annotator_id string, a_label string"
     )
@@ -160,6 +163,27 @@ def test_load_annotations_from_files(spark, tmp_path):
     assert got == [(5, "u", "first"), (6, "u", "only")]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 64 << 20])
+def test_feather_rows_keep_their_places(spark, tmp_path, split_bytes):
+    """Two annotators, files of several batches, some without positions or a later task's column."""
+    for name in "ab":
+        table = pa.table({"a_label": [f"{name}{i}" for i in range(500)], "note": ["-"] * 500})
+        write_ipc(tmp_path / f"old_user_0000000{name}.feather", table, batch_rows=70)
+    keyed = pa.table({"topics_features": ["x", None, "y"], "original_index": pa.array([7, 3, 7], pa.int32())})
+    write_ipc(tmp_path / "user_0000000a.feather", keyed, batch_rows=1)
+    rows = FE.read_feather(spark, str(tmp_path), split_bytes, schema=LABELS, with_positions=True)
+    assert rows.rdd.getNumPartitions() > 3 if split_bytes == 1 else rows.rdd.getNumPartitions() == 1
+    old = rows.where("a_label is not null").collect()
+    assert sorted((r._file[-9:-8], r._row, r.a_label) for r in old) == sorted((n, i, f"{n}{i}") for n in "ab" for i in range(500))
+    labels = resume_label_files(spark, str(tmp_path), LABELS)
+    assert labels.columns == ["annotator_id", "keyed", "original_index", "a_label", "topics_features"]
+    assert labels.where("not keyed").groupBy("annotator_id").agg({"original_index": "max", "*": "count"}).count() == 2
+    assert sorted(map(tuple, labels.where("keyed").collect())) == [("user_0000000a", True, 3, None, None), ("user_0000000a", True, 7, None, "x")]
+    table = load_annotations(spark, str(tmp_path), file_format="feather", columns=LABELS)
+    assert table.count() == 1000
+    assert table.where("original_index = 7 and annotator_id = 'user_0000000a'").first().topics_features == "x"
+
+
 def test_read_json_dispatch(spark, tmp_path):
     with pytest.raises(ValueError):
         TF.read_json(spark, str(tmp_path), orient="split")
