@@ -86,52 +86,39 @@ def item_positions(items: DataFrame) -> DataFrame:
     return with_row_index(items.select("original_index"), ["original_index"], name="_pos")
 
 
-def work_queue(
-    annotators: DataFrame,
-    items: DataFrame,
-    labels: DataFrame,
-    classification_columns: Sequence[str],
-    positions: DataFrame | None = None,
-) -> DataFrame:
-    """Per annotator: pending and complete item counts and the first pending item.
+def queue_state(labels: DataFrame, positions: DataFrame, total: int, classification_columns: Sequence[str]) -> DataFrame:
+    """Per annotator with complete items: their number and the first item still pending.
 
-    Work grows with the labels, not with annotators x items: items are
-    numbered 0..N-1 in key order, and the first pending position is 0 unless
-    complete, else the smallest position right after a complete one that is
-    itself not complete.  ``positions`` (from :func:`item_positions`) can be
-    computed once and reused, as a stream does across micro-batches.
+    Work grows with the labels, not with annotators x items: the first pending
+    position is 0 unless complete, else the smallest position right after a
+    complete one that is itself not complete.  ``positions`` comes from
+    :func:`item_positions` and ``total`` is its number of rows.
     """
-    index = positions if positions is not None else item_positions(items)
-    # Counted on the driver (Parquet counts read only metadata).
-    total = F.lit(items.count()).cast("long")
-    done = (
-        labels.where(is_complete(list(classification_columns)))
-        .select(*KEY)
-        .join(index, "original_index")
-        .select("annotator_id", "_pos")
-    )
-    people = annotator_ids(annotators)
+    done = labels.where(is_complete(list(classification_columns))).select(*KEY).join(positions, "original_index").select("annotator_id", "_pos")
+    counts = done.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("complete_count"))
     starts = done.select("annotator_id", (F.col("_pos") + 1).alias("_pos")).unionByName(
-        people.select("annotator_id", F.lit(0).cast("long").alias("_pos"))
+        counts.select("annotator_id", F.lit(0).cast("long").alias("_pos"))
     )
-    gaps = (
-        starts.join(done, ["annotator_id", "_pos"], "left_anti")
-        .where(F.col("_pos") < total)
-        .groupBy("annotator_id")
-        .agg(F.min("_pos").alias("_first_pos"))
-    )
-    first = gaps.join(index.withColumnRenamed("_pos", "_first_pos"), "_first_pos").select(
-        "annotator_id", F.col("original_index").alias("first_pending")
-    )
-    counts = done.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("_complete"))
-    return (
-        people.join(counts, "annotator_id", "left")
-        .join(first, "annotator_id", "left")
-        .select(
-            "email",
-            "annotator_id",
-            (total - F.coalesce("_complete", F.lit(0))).cast("bigint").alias("pending_count"),
-            F.coalesce("_complete", F.lit(0)).cast("bigint").alias("complete_count"),
-            F.col("first_pending").cast("bigint"),
-        )
+    gaps = starts.join(done, ["annotator_id", "_pos"], "left_anti").where(F.col("_pos") < total)
+    first = gaps.groupBy("annotator_id").agg(F.min("_pos").alias("_pos")).join(positions, "_pos")
+    first = first.select("annotator_id", F.col("original_index").alias("first_pending"))
+    return counts.join(first, "annotator_id", "left")
+
+
+def queue_report(annotators: DataFrame, items: DataFrame, state: DataFrame, total: int) -> DataFrame:
+    """Every annotator's counts and first pending item from their :func:`queue_state`."""
+    first_item = F.lit(items.agg(F.min("original_index")).first()[0]).cast("bigint")
+    started = F.col("complete_count").isNotNull()
+    return annotator_ids(annotators).join(state, "annotator_id", "left").select(
+        "email",
+        "annotator_id",
+        (F.lit(total) - F.coalesce("complete_count", F.lit(0))).cast("bigint").alias("pending_count"),
+        F.coalesce("complete_count", F.lit(0)).cast("bigint").alias("complete_count"),
+        F.when(started, F.col("first_pending")).otherwise(first_item).alias("first_pending"),
     )
+
+
+def work_queue(annotators: DataFrame, items: DataFrame, labels: DataFrame, classification_columns: Sequence[str]) -> DataFrame:
+    """Per annotator: pending and complete item counts and the first pending item."""
+    total = items.count()  # Parquet counts read only metadata.
+    return queue_report(annotators, items, queue_state(labels, item_positions(items), total, classification_columns), total)

@@ -26,50 +26,69 @@ def total_items(items: DataFrame) -> Column:
     return F.lit(items.count()).cast("bigint").alias("total_items")
 
 
-def labeling_progress(annotators: DataFrame, labels: DataFrame, items: DataFrame, touched: str = "touched") -> DataFrame:
+def row_counts(labels: DataFrame, classification_columns: Sequence[str] = ()) -> DataFrame:
+    """Per annotator with label rows: their number (``touched``) and that of complete ones."""
+    complete = is_complete(list(classification_columns)) if classification_columns else F.lit(False)
+    return labels.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("touched"), F.count_if(complete).alias("complete"))
+
+
+def labeling_progress(annotators: DataFrame, labels: DataFrame, items: DataFrame) -> DataFrame:
     """Per annotator: rows in the label table, all items and the percentage.
 
     A row whose cells are all blank still counts as touched; annotators with
     no rows get 0 and 0.0.
     """
-    per = labels.groupBy("annotator_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        annotator_ids(annotators)
-        .join(per, "annotator_id", "left")
-        .withColumn("total_items", total_items(items))
-        .select(
-            "email",
-            "annotator_id",
-            F.coalesce("_n", F.lit(0)).cast("bigint").alias(touched),
-            "total_items",
-            percent(F.coalesce("_n", F.lit(0)), "total_items").alias("percent"),
-        )
-    )
+    return labeling_report(annotators, row_counts(labels), items)
 
 
 def completion_progress(
     annotators: DataFrame, labels: DataFrame, items: DataFrame, classification_columns: Sequence[str]
 ) -> DataFrame:
     """Per annotator: touched rows, complete rows, all items and percent complete."""
-    per = labels.groupBy("annotator_id").agg(
-        F.count(F.lit(1)).alias("_touched"),
-        F.count_if(is_complete(list(classification_columns))).alias("_complete"),
-    )
+    return completion_report(annotators, row_counts(labels, classification_columns), items)
+
+
+def _everyone(annotators: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each annotator with ``touched`` and ``complete``, 0 where ``counts`` has no row, and all items."""
     return (
         annotator_ids(annotators)
-        .join(per, "annotator_id", "left")
+        .join(counts, "annotator_id", "left")
         .withColumn("total_items", total_items(items))
-        .select(
-            "email",
-            "annotator_id",
-            F.coalesce("_touched", F.lit(0)).cast("bigint").alias("touched"),
-            F.coalesce("_complete", F.lit(0)).cast("bigint").alias("complete"),
-            "total_items",
-            percent(F.coalesce("_complete", F.lit(0)), "total_items").alias("percent_complete"),
-        )
+        .withColumns({c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("touched", "complete")})
     )
 
 
+def labeling_report(annotators: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`labeling_progress` from the annotators' :func:`row_counts`."""
+    share = percent("touched", "total_items").alias("percent")
+    return _everyone(annotators, counts, items).select("email", "annotator_id", "touched", "total_items", share)
+
+
+def completion_report(annotators: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
+    """:func:`completion_progress` from the annotators' :func:`row_counts`."""
+    share = percent("complete", "total_items").alias("percent_complete")
+    return _everyone(annotators, counts, items).select("email", "annotator_id", "touched", "complete", "total_items", share)
+
+
+def label_tally(labels: DataFrame, classification_columns: Sequence[str]) -> DataFrame:
+    """All counts of the reports in one table that can be added to and subtracted from.
+
+    ``n`` rows of ``annotator_id`` have ``label`` for ``task``. Where ``task`` is
+    null, ``label`` is 'touched' or 'complete' and ``n`` the number of such rows.
+    """
+    entry = lambda task, label: F.struct(F.lit(task).cast("string").alias("task"), label.alias("label"))
+    rows = [entry(None, F.lit("touched")), F.when(is_complete(list(classification_columns)), entry(None, F.lit("complete")))]
+    cells = [F.when(F.col(f"`{c}`") != "", entry(c, F.col(f"`{c}`"))) for c in classification_columns]
+    entries = labels.select("annotator_id", F.explode(F.array_compact(F.array(*rows, *cells))).alias("_e"))
+    return entries.groupBy("annotator_id", "_e.task", "_e.label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def tally_counts(tally: DataFrame) -> DataFrame:
+    """The :func:`row_counts` held in a tally."""
+    sums = [F.sum(F.when(F.col("label") == c, F.col("n"))).alias(c) for c in ("touched", "complete")]
+    return tally.where(F.col("task").isNull()).groupBy("annotator_id").agg(*sums)
+
+
 def _ranked(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*group).orderBy(F.col("count").desc(), F.col("label").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))

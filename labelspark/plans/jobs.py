@@ -70,14 +70,9 @@ def _project_cached(spark: SparkSession, path: str, stamp: tuple) -> Project:
 
 
 def project(spark: SparkSession, d: str) -> Project:
-    """The project's settings, read once per settings file version."""
+    """The project's settings, read again whenever their files change."""
     path = table_path(d, "project_settings")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_mtime_ns, st.st_size)
-    except OSError:
-        stamp = ()
-    return _project_cached(spark, path, stamp)
+    return _project_cached(spark, path, tuple(SN.file_stamps(spark, path).items()))
 
 
 def resumed(spark: SparkSession, d: str, columns: list[str] | None = None) -> DataFrame:

@@ -25,6 +25,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root``; none if it doesn't exist."""
+    fs, p, _ = _fs(spark, root)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()) if fs.exists(p) else []
+
+
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of a file, or of each file directly in a folder, by name."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    files = [st for st in fs.listStatus(p) if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+    return {st.getPath().getName(): f"{st.getLen()} {st.getModificationTime()}" for st in files}
+
+
 def list_versions(spark: SparkSession, root: str, finished_only: bool = True) -> list[int]:
     """Version numbers under ``root``, ascending; by default only finished ones."""
     fs, p, jvm = _fs(spark, root)
@@ -45,6 +60,31 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), allow_empty: bool = True) -> bool:
+    """Write ``df`` as the complete folder ``path``; False if nothing was published.
+
+    The table is computed once: it is written to a staging folder beside
+    ``path``, which is renamed only when it is finished. A folder that exists is
+    left as it is, and so is everything if ``df`` turns out empty and
+    ``allow_empty`` is false.
+    """
+    spark = df.sparkSession
+    fs, _, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    staging = f"{path.rsplit('/', 1)[0]}/_staging-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    empty = not allow_empty and spark.read.schema(df.schema).parquet(staging).isEmpty()
+    if empty or fs.exists(Path(path)):
+        fs.delete(Path(staging), True)  # made by this call, never published
+        return False
+    if not fs.rename(Path(staging), Path(path)):
+        raise OSError(f"could not publish {staging} as {path}")
+    return True
+
+
 def save_snapshot(
     df: DataFrame,
     root: str,
@@ -54,36 +94,18 @@ def save_snapshot(
 ) -> str | None:
     """Write ``df`` as a new complete version; returns its path.
 
-    The table is computed once: it is written to a staging folder, and the
-    finished folder is renamed to its version name only if it holds rows (or
-    ``allow_empty``).  An empty table is therefore not saved and the current
-    version stays newest.  ``version`` names the version explicitly, as a
-    stream does with its batch id, so that a replayed batch rewrites the same
-    version instead of adding one.
+    An empty table is not saved unless ``allow_empty``, and the current version
+    stays newest.  ``version`` names the version explicitly, as a stream does
+    with its batch id; a version that exists, as when a batch is replayed, is
+    kept as it is.
     """
-    spark = df.sparkSession
-    fs, _, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    if not allow_empty and spark.read.schema(df.schema).parquet(staging).isEmpty():
-        fs.delete(Path(staging), True)  # made by this call, never published
-        return None
+    spark, root = df.sparkSession, root.rstrip("/")
     if version is None:
         existing = list_versions(spark, root, finished_only=False)
         version = (existing[-1] + 1) if existing else 1
     path = version_path(root, version)
-    if fs.exists(Path(path)):
-        # A replayed stream batch: the version was already published from the
-        # same inputs, so it is kept and this call's staging copy dropped.
-        fs.delete(Path(staging), True)
-        return path
-    if not fs.rename(Path(staging), Path(path)):
-        raise OSError(f"could not publish {staging} as {path}")
-    return path
+    saved = publish(df, path, partition_by, allow_empty)
+    return path if saved or version in list_versions(spark, root) else None
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema=None, columns: Sequence[str] | None = None) -> DataFrame:

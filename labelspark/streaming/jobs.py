@@ -1,16 +1,18 @@
 """Streaming jobs over a project folder: label edits read as a stream.
 
-One stream folds ``label_edits`` into the saved labels with
-:class:`~labelspark.streaming.edits.LabelStream` (checkpointed, one snapshot
-version per micro-batch).  The label table and all reports come from it: each
-job first folds in the edits that arrived since any of them ran, then builds
-its result from the newest labels and the current annotators.  A second stream
-keeps the quarantine.  Edits are append-only: new ones arrive as new files.
+All jobs of a project share one
+:class:`~labelspark.streaming.edits.LabelStream`: it folds ``label_edits`` into
+the saved labels, keeps invalid edits in a quarantine table, and updates the
+counts behind the reports in every micro-batch. Each job first takes in the
+edits that arrived since any of them ran, then builds its result from what the
+stream saved and the current annotators. Edits are append-only: new ones arrive
+as new files, and a run stops with an error if a file already read was replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelspark.operators import queues as Q
 from labelspark.operators import reports as R
@@ -20,30 +22,29 @@ from labelspark.sources.tables import read_table, table_path
 from labelspark.streaming.edits import LabelStream, edit_stream
 
 
-def _run(spark: SparkSession, d: str, name: str, fold: bool = True, quarantine: bool = False) -> LabelStream:
+def label_stream(spark: SparkSession, d: str, files_per_batch: int | None = None) -> LabelStream:
     """A project's stream after all edits that have arrived; it resumes where it stopped."""
     p = jobs.project(spark, d)
     stream = LabelStream(
-        root=jobs.project_dir(spark, d, name),
+        root=jobs.project_dir(spark, d, "label_stream"),
         initial=jobs.resumed(spark, d, ["datetime", "text", *p.label_columns]),
         items=read_table(spark, d, "segments"),
         tasks=p.tasks,
-        fold=fold,
-        quarantine=quarantine,
     )
+    stream.check_inputs(spark, {name: table_path(d, name) for name in ("label_edits", "saved_labels")})
     schema = read_table(spark, d, "label_edits").schema
-    stream.run(edit_stream(spark, table_path(d, "label_edits"), schema))
+    stream.run(edit_stream(spark, table_path(d, "label_edits"), schema, files_per_batch))
     return stream
 
 
 def stream_label_edits(spark: SparkSession, d: str) -> DataFrame:
-    """The newest label snapshot after every streamed edit is folded in."""
-    return _run(spark, d, "label_stream").current(spark)
+    """The newest label table after every streamed edit is folded in."""
+    return label_stream(spark, d).current(spark)
 
 
 def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
     """The quarantine table the stream appended invalid edits to."""
-    stream = _run(spark, d, "quarantine_stream", fold=False, quarantine=True)
+    stream = label_stream(spark, d)
     q = stream.quarantined(spark)
     if q is None:
         return quarantine_edits(read_table(spark, d, "label_edits"), stream.items, stream.tasks).limit(0)
@@ -51,27 +52,25 @@ def stream_edit_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_labeling_progress(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator labeling progress from the newest streamed labels."""
-    annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return R.labeling_progress(annotators, stream_label_edits(spark, d), items)
+    """Per-annotator labeling progress as of the newest batch."""
+    stream = label_stream(spark, d)
+    return R.labeling_report(read_table(spark, d, "annotators"), R.tally_counts(stream.tally(spark)), stream.items)
 
 
 def stream_completion_progress(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator touched and complete counts from the newest streamed labels."""
-    annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return R.completion_progress(annotators, stream_label_edits(spark, d), items, _class_columns(spark, d)).drop("percent_complete")
+    """Per-annotator touched and complete counts as of the newest batch."""
+    stream = label_stream(spark, d)
+    report = R.completion_report(read_table(spark, d, "annotators"), R.tally_counts(stream.tally(spark)), stream.items)
+    return report.drop("percent_complete")
 
 
 def stream_class_distribution(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator label counts per task from the newest streamed labels."""
-    return R.class_distribution(stream_label_edits(spark, d), _class_columns(spark, d), with_rank=False)
+    """Per-annotator label counts per task as of the newest batch."""
+    tally = label_stream(spark, d).tally(spark)
+    return tally.where(F.col("task").isNotNull()).select("annotator_id", "task", "label", F.col("n").alias("count"))
 
 
 def stream_work_queue(spark: SparkSession, d: str) -> DataFrame:
-    """Per-annotator pending and complete counts and first pending item, from the newest streamed labels."""
-    annotators, items = read_table(spark, d, "annotators"), read_table(spark, d, "segments")
-    return Q.work_queue(annotators, items, stream_label_edits(spark, d), _class_columns(spark, d))
-
-
-def _class_columns(spark: SparkSession, d: str) -> list[str]:
-    return [t.column for t in jobs.project(spark, d).classification]
+    """Per-annotator pending and complete counts and first pending item as of the newest batch."""
+    stream = label_stream(spark, d)
+    return Q.queue_report(read_table(spark, d, "annotators"), stream.items, stream.queues(spark), stream.items.count())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,11 +51,11 @@ def test_stream_restart_matches_batch(spark, sf001, tmp_path):
     # First run sees one file, the second run (a restart) sees the rest.
     publish(parts[0], "a")
     stream.run(edit_stream(spark, source, edits.schema, files_per_batch=1))
-    first_versions = len(os.listdir(stream.labels_root))
+    first_versions = stream.labels(spark).versions()
     publish(parts[1], "b")
     publish(parts[2], "c")
     stream.run(edit_stream(spark, source, edits.schema, files_per_batch=1))
-    assert len(os.listdir(stream.labels_root)) > first_versions
+    assert first_versions == [0, 1] and stream.labels(spark).versions() == [0, 1, 2, 3]
 
     batch = E.fold_edits(resumed, edits, items, p.tasks)
     assert _rows(stream.current(spark).select(*batch.columns)) == _rows(batch)
@@ -125,7 +126,6 @@ def test_stream_hand_cases_across_a_restart(spark, tmp_path):
 
 def test_saved_state_outlives_changed_tables(spark, sf0001, tmp_path):
     from labelspark.operators import reports as R
-    from labelspark.sources import snapshots as SN
     from labelspark.streaming import jobs as stream_jobs
 
     folder = str(tmp_path / "project")
@@ -154,8 +154,72 @@ def test_saved_state_outlives_changed_tables(spark, sf0001, tmp_path):
     want = R.labeling_progress(spark.read.parquet(f"{folder}/annotators.parquet"), jobs.current_labels(spark, folder), tables["segments"])
     assert "new@example.com" in {row.email for row in got.collect()}
     assert _rows(got.select(*want.columns)) == _rows(want)
-    assert len(SN.list_versions(spark, f"{jobs.project_dir(spark, folder, 'label_stream')}/labels")) == 2
+    # The initial labels and one version for each of the two batches.
+    assert stream_jobs.label_stream(spark, folder).labels(spark).versions() == [0, 1, 2]
 
     os.rename(f"{folder}/saved_labels.parquet", f"{folder}/old_labels.parquet")
     tables["saved_labels"].limit(0).write.parquet(f"{folder}/saved_labels.parquet")
     assert _rows(jobs.save_label_snapshot(spark, folder)) == saved
+
+
+def test_three_batches_and_a_restart_keep_every_report_current(spark, sf0001, tmp_path):
+    """Reports, labels and quarantine after each batch equal those of the edits so far."""
+    from labelspark.operators import queues as Q
+    from labelspark.operators import reports as R
+    from labelspark.streaming import jobs as stream_jobs
+
+    folder = str(tmp_path / "project")
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("segments", "saved_labels", "annotators", "project_settings", "label_edits")}
+    parts = _write_parts(tables["label_edits"], str(tmp_path / "staging"), [0.0, 0.2, 0.5, 1.01])
+    for name in ("segments", "saved_labels", "annotators", "project_settings"):
+        tables[name].write.parquet(f"{folder}/{name}.parquet")
+    edits = f"{folder}/label_edits.parquet"
+    os.makedirs(edits)
+    tasks = jobs.project(spark, folder).tasks
+    columns = [t.column for t in tasks if t.kind == "classification"]
+    sizes = []
+    for number, part in enumerate(parts):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.rename(f"{part}/{f}", f"{edits}/{number}-{f}")
+        labels, people, items = jobs.current_labels(spark, folder), tables["annotators"], tables["segments"]
+        assert _rows(stream_jobs.stream_label_edits(spark, folder)) == _rows(labels)
+        assert _rows(stream_jobs.stream_labeling_progress(spark, folder)) == _rows(R.labeling_progress(people, labels, items))
+        assert _rows(stream_jobs.stream_class_distribution(spark, folder)) == _rows(R.class_distribution(labels, columns, with_rank=False))
+        assert _rows(stream_jobs.stream_work_queue(spark, folder)) == _rows(Q.work_queue(people, items, labels, columns))
+        want = E.quarantine_edits(spark.read.parquet(edits), items, tasks)
+        assert _rows(stream_jobs.stream_edit_quarantine(spark, folder)) == _rows(want)
+        table = stream_jobs.label_stream(spark, folder).labels(spark)
+        assert table.versions() == list(range(number + 2))
+        sizes.append(table.changes(number + 1).count())
+        assert sizes[-1] == table.changes(number + 1).join(spark.read.parquet(f"{table.root.removesuffix('/labels')}/cells/v={number + 1:012d}"), ["annotator_id", "original_index"], "left_semi").count()
+    assert sizes[0] < labels.count()
+
+    # A file that was already read comes back with other rows.
+    name = next(f for f in os.listdir(edits) if f.startswith("0-"))
+    os.remove(f"{edits}/{name}")
+    tables["label_edits"].limit(3).coalesce(1).write.parquet(str(tmp_path / "other"))
+    other = next(f for f in os.listdir(tmp_path / "other") if f.endswith(".parquet"))
+    os.rename(tmp_path / "other" / other, f"{edits}/{name}")
+    with pytest.raises(ValueError, match="replaced"):
+        stream_jobs.stream_label_edits(spark, folder)
+
+
+def test_a_change_table_merges_compacts_and_ignores_replays(spark, tmp_path):
+    from labelspark.sources.changes import ChangeTable
+
+    base = spark.range(100).select(F.col("id").alias("k"), F.lit("old").alias("v"), (F.col("id") % 3).cast("string").alias("p"))
+    table = ChangeTable(spark, str(tmp_path / "table"), base.schema, ["k"], ["p"], compact_at=0.2)
+    assert table.versions() == []
+    table.start(base)
+    want = {k: "old" for k in range(100)}
+    for version, keys in enumerate([range(5), range(3, 9), range(95, 110)], start=1):
+        changed = spark.createDataFrame([(k, f"v{version}", str(k % 3)) for k in keys], base.schema)
+        assert table.save(changed, version)
+        assert not table.save(changed.withColumn("v", F.lit("replayed")), version)
+        want |= {k: f"v{version}" for k in keys}
+        assert {r.k: r.v for r in table.read().collect()} == want
+        assert table.read().count() == len(want)
+    assert sorted(p for p in os.listdir(table.root) if p.startswith("base")) == ["base=000000000000", "base=000000000003"]
+    assert {r.v for r in table.read(1).where("k < 9").collect()} == {"v1", "old"}
+    assert {r.k: r.v for r in table.read(2, keys=spark.createDataFrame([(4,), (50,), (999,)], "k long")).collect()} == {4: "v2", 50: "old"}
