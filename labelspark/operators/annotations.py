@@ -53,16 +53,16 @@ def annotator_ids(annotators: DataFrame) -> DataFrame:
     return annotators.select("email", annotator_id("email").alias("annotator_id"))
 
 
-def labels_by_item(labels: DataFrame, value: Column) -> DataFrame:
+def labels_by_item(labels: DataFrame, value: Column, item: str = "original_index") -> DataFrame:
     """Per item, a map from annotator id to ``value`` of that annotator's row.
 
-    ``labels`` must hold at most one row per (annotator_id, original_index),
+    ``labels`` must hold at most one row per (annotator_id, ``item``),
     as resumed labels do, so a map has at most one entry per annotator.
     """
     entries = F.collect_list(F.struct(F.col("annotator_id"), value))
     # A row without an annotator id can match no annotator (and no map key).
     owned = labels.where(F.col("annotator_id").isNotNull())
-    return owned.groupBy("original_index").agg(F.map_from_entries(entries).alias("_by_annotator"))
+    return owned.groupBy(item).agg(F.map_from_entries(entries).alias("_by_annotator"))
 
 
 # Largest annotator list paired with every item; past it the pairs would
@@ -70,27 +70,28 @@ def labels_by_item(labels: DataFrame, value: Column) -> DataFrame:
 MAX_PAIRED_ANNOTATORS = 100_000
 
 
-def annotator_item_pairs(annotators: DataFrame, items: DataFrame, per_item: DataFrame | None = None) -> DataFrame:
-    """Every (annotator, item) pair, for views that show each item to everyone.
+def with_annotators(per_item: DataFrame, annotators: DataFrame) -> DataFrame:
+    """Each row of an item table once for every annotator (``email``, ``annotator_id``).
 
-    Optional ``per_item`` rows (from :func:`labels_by_item`) are joined to
-    the items first, so only item-sized tables are shuffled.  The annotator
-    list, bounded by the people who may log in and checked against
-    ``MAX_PAIRED_ANNOTATORS``, is then expanded inside each item row, so the
-    pairs are made where the items are and never shuffled or joined.
+    The annotators, bounded by the people who may log in and checked against
+    ``MAX_PAIRED_ANNOTATORS``, reach the tasks as the one value of a subquery
+    and are expanded inside each row: the pairs are made where the items are and
+    never shuffled or joined.
     """
-    people = annotator_ids(annotators).limit(MAX_PAIRED_ANNOTATORS + 1).collect()
-    if len(people) > MAX_PAIRED_ANNOTATORS:
+    people = annotator_ids(annotators)
+    if people.count() > MAX_PAIRED_ANNOTATORS:
         raise ValueError(f"more than {MAX_PAIRED_ANNOTATORS} annotators to pair with every item")
-    keys = items.select("original_index")
-    if per_item is not None:
-        keys = keys.join(per_item, "original_index", "left")
-    if not people:
-        return keys.select("*", F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("annotator_id")).limit(0)
-    everyone = F.array(
-        *[F.struct(F.lit(r["email"]).alias("email"), F.lit(r["annotator_id"]).alias("annotator_id")) for r in people]
-    )
-    return keys.select("*", F.inline(everyone))
+    everyone = people.agg(F.collect_list(F.struct("email", "annotator_id"))).scalar()
+    return per_item.select("*", everyone.alias("_everyone")).select("*", F.inline("_everyone")).drop("_everyone")
+
+
+def annotator_item_pairs(annotators: DataFrame, items: DataFrame, per_item: DataFrame) -> DataFrame:
+    """Every (annotator, item) pair, for views that show each item to everyone.
+
+    ``per_item`` rows (from :func:`labels_by_item`) are joined to the items
+    first, so only item-sized tables are shuffled.
+    """
+    return with_annotators(items.select("original_index").join(per_item, "original_index", "left"), annotators)
 
 
 def _own(column: str = "_by_annotator") -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,19 +19,21 @@ from labelspark.session import work_root
 _ROW_BITS = 33
 
 
-def with_row_index(
+def row_numbers(
     df: DataFrame,
     order_by: Sequence[Column | str],
+    key: Sequence[str],
     name: str = "position",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Number rows 0..N-1 without gaps in the given (total) order.
+    """The rows' ``key`` columns and their numbers 0..N-1, without gaps, in the given (total) order.
 
     No global window: rows are range-partitioned on the order, sorted inside
     each partition and numbered there; each partition's offset is the row
     count of the partitions before it, a table with one row per partition.
-    The partitioned rows are checkpointed, because a second range partitioning
-    would sample other boundaries and its counts would not fit the first.
+    Keys and numbers within partitions are checkpointed, because a second range
+    partitioning would sample other boundaries and its counts would not fit the
+    first; no other column is read, shuffled or stored unless the order needs it.
     The order must be total (end it with a unique key) so that the numbering
     does not depend on how the input is split, and a recomputed partition
     after a lost executor numbers its rows identically.
@@ -42,6 +46,7 @@ def with_row_index(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
+        .select(*key, "_part", "_local")
         .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
@@ -50,11 +55,32 @@ def with_row_index(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-        .drop("_part", "_local", "_offset")
-    )
+    position = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).alias(name)
+    return ranged.join(F.broadcast(offsets), "_part").select(*key, position)
+
+
+def with_row_index(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str = "position",
+    num_partitions: int | None = None,
+    key: Sequence[str] | None = None,
+) -> DataFrame:
+    """``df`` with its rows numbered by :func:`row_numbers`.
+
+    ``key`` names columns that tell the rows apart; a null counts as a value. By
+    default it is the columns of ``order_by``, or every column where the order
+    isn't given by names.
+    """
+    if key is None:
+        key = list(order_by) if all(isinstance(c, str) for c in order_by) else df.columns
+    numbers = row_numbers(df, order_by, key, name, num_partitions)
+    if set(key) == set(df.columns):
+        return numbers.select(*df.columns, name)
+    own = [f"_key{i}" for i in range(len(key))]
+    numbers = numbers.select(*[F.col(k).alias(o) for k, o in zip(key, own)], name)
+    same = reduce(and_, [F.col(f"`{k}`").eqNullSafe(F.col(o)) for k, o in zip(key, own)])
+    return df.join(numbers, same).drop(*own)
 
 
 def select_output_columns(items: DataFrame, text_column: str, columns: Sequence[str], key: str = "original_index") -> DataFrame:

@@ -1,10 +1,10 @@
 """Work queues: where each annotator resumes and what comes next.
 
-"Next pending after i, wrapping around" is a running minimum in item order.
-A window per annotator would hold the whole corpus in one task, so items are
-cut into fixed-width buckets of ``original_index``: the window runs inside
-each (annotator, bucket), and a small table of bucket minimums supplies the
-carry into the following buckets and the wraparound.
+What is pending follows from what is done: items are numbered in order, and an
+annotator's done items form stretches of neighbouring positions. The next
+pending item after a position is the position after it, unless that lies in such
+a stretch; then it is the one after the stretch. So only label rows are sorted
+and shuffled, never annotators x items.
 """
 
 from __future__ import annotations
@@ -15,47 +15,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import is_complete
-from labelspark.operators.annotations import KEY, annotator_ids, annotator_item_pairs, labels_by_item
-from labelspark.operators.items import with_row_index
+from labelspark.operators.annotations import KEY, annotator_ids, labels_by_item, with_annotators
+from labelspark.operators.items import row_numbers
 
 DEFAULT_BUCKET = 1 << 16
 
 
-def next_in_ring(
-    pairs: DataFrame,
-    group: Sequence[str],
-    pending: str,
-    order: str = "original_index",
-    bucket_size: int = DEFAULT_BUCKET,
-) -> DataFrame:
-    """Add ``next_index``: the smallest pending ``order`` value after each row's
-    own within its group, else the smallest pending one overall, else null.
+def after_stretches(done: DataFrame, total: int, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """For each done position, the next one in the ring of ``total`` that isn't done.
+
+    ``done`` has the columns ``annotator_id`` and ``_pos``, no pair twice; the
+    result adds ``_next``, null if the annotator has done everything. Positions
+    are cut into buckets, so that no task sorts all of a busy annotator's items;
+    a small table with a row per bucket says where a stretch that reaches its
+    bucket's end goes on.
     """
-    group = list(group)
-    b = pairs.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
-    pend = F.when(F.col(pending), F.col(order))
-    # Running minimums walk the order backwards, so each row sees only rows
-    # after it: a growing frame that Spark updates in one pass, where a
-    # "1 following .. unbounded following" frame would be recomputed per row.
-    after = (
-        Window.partitionBy(*group, "_bucket")
-        .orderBy(F.col(order).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = b.withColumn("_next", F.min(pend).over(after))
-    mins = b.groupBy(*group, "_bucket").agg(F.min(pend).alias("_bmin"))
-    later = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = mins.select(
-        *group,
-        "_bucket",
-        F.min("_bmin").over(later).alias("_carry"),
-        F.min("_bmin").over(Window.partitionBy(*group)).alias("_first"),
-    )
-    return (
-        within.join(carry, [*group, "_bucket"])
-        .withColumn("next_index", F.coalesce("_next", "_carry", "_first"))
-        .drop("_bucket", "_next", "_carry", "_first")
-    )
+    size, last = F.lit(bucket_size), F.lit(total)
+    b = done.withColumn("_bucket", F.floor(F.col("_pos") / size))
+    inside = Window.partitionBy("annotator_id", "_bucket")
+    # Neighbouring positions have the same difference to their row number.
+    b = b.withColumn("_stretch", F.col("_pos") - F.row_number().over(inside.orderBy("_pos")))
+    b = b.withColumn("_end", F.max("_pos").over(Window.partitionBy("annotator_id", "_bucket", "_stretch")) + 1)
+    begin, end = F.col("_bucket") * size, F.least((F.col("_bucket") + 1) * size, last)
+    # The first free position in each bucket with done items, and the start of the next bucket if that has none.
+    buckets = b.groupBy("annotator_id", "_bucket").agg(F.min("_pos").alias("_low"), F.min_by("_end", "_pos").alias("_low_end"))
+    forward = Window.partitionBy("annotator_id").orderBy("_bucket")
+    free = F.when(F.col("_low") > begin, begin).when(F.col("_low_end") < end, F.col("_low_end"))
+    empty = F.coalesce(F.lead("_bucket").over(forward) != F.col("_bucket") + 1, F.lit(True)) & (end < last)
+    buckets = buckets.select("annotator_id", "_bucket", free.alias("_free"), F.when(empty, end).alias("_tail"))
+    first = F.coalesce("_free", "_tail")
+    later = Window.partitionBy("annotator_id").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy("annotator_id")
+    start = F.when(F.min("_bucket").over(everything) > 0, F.lit(0)).otherwise(F.min(first).over(everything))
+    carry = buckets.select("annotator_id", "_bucket", F.coalesce("_tail", F.min(first).over(later), start).alias("_carry"))
+    joined = b.join(carry, ["annotator_id", "_bucket"])
+    return joined.select("annotator_id", "_pos", F.when(F.col("_end") < end, F.col("_end")).otherwise(F.col("_carry")).cast("long").alias("_next"))
 
 
 def next_pending_item(
@@ -72,18 +66,22 @@ def next_pending_item(
     legacy rule, where blank rows count as touched).
     """
     done = labels if classification_columns is None else labels.where(is_complete(list(classification_columns)))
-    pairs = annotator_item_pairs(annotators, items, labels_by_item(done, F.lit(True)))
-    flagged = pairs.withColumn(
-        "_pending", F.try_element_at(F.col("_by_annotator"), F.col("annotator_id")).isNull()
-    ).drop("_by_annotator")
-    return next_in_ring(flagged, ["email", "annotator_id"], "_pending", bucket_size=bucket_size).select(
-        "email", "original_index", "next_index"
-    )
+    positions, total = item_positions(items), items.count()
+    done = done.select(*KEY).join(positions, "original_index").select("annotator_id", "_pos")
+    found = positions.select(F.col("_pos").alias("_next"), F.col("original_index").alias("next_index"))
+    after = after_stretches(done, total, bucket_size).join(found, "_next", "left")
+    # Both belong to the item before the position in question.
+    before = F.pmod(F.col("_pos") - 1, F.lit(max(total, 1)))
+    detours = labels_by_item(after.select("annotator_id", before.alias("_pos"), "next_index"), F.struct("next_index"), "_pos")
+    follows = found.select(F.pmod(F.col("_next") - 1, F.lit(max(total, 1))).alias("_pos"), F.col("next_index").alias("_follows"))
+    pairs = with_annotators(positions.join(follows, "_pos").join(detours, "_pos", "left"), annotators)
+    detour = F.try_element_at("_by_annotator", "annotator_id")
+    return pairs.select("email", "original_index", F.when(detour.isNull(), F.col("_follows")).otherwise(detour["next_index"]).alias("next_index"))
 
 
 def item_positions(items: DataFrame) -> DataFrame:
     """Items numbered 0..N-1 in key order: ``(original_index, _pos)``."""
-    return with_row_index(items.select("original_index"), ["original_index"], name="_pos")
+    return row_numbers(items, ["original_index"], ["original_index"], name="_pos")
 
 
 def queue_state(labels: DataFrame, positions: DataFrame, total: int, classification_columns: Sequence[str]) -> DataFrame:

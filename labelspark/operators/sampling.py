@@ -9,14 +9,20 @@ and the same seed and data always give the same sample.  Exact draws take the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+import random
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelspark.operators.common import replicate_small, scalar
-from labelspark.session import work_root
+from labelspark.operators.common import replicate_small
+from labelspark.session import ship_package, work_root
 
 KEY = "original_index"
 _UNIT = float(1 << 53)
@@ -164,6 +170,69 @@ def _check(flags, minimums):
         raise ValueError(f"{len(flags)} flags but {len(minimums)} minimums")
 
 
+def _positive_flags(df: DataFrame, flags: Sequence[str]) -> Column:
+    """A row's flags as text, '1' for each that is positive and '0' for the others."""
+    return F.concat(F.lit(""), *[F.when(_flag_positive(df, f), "1").otherwise("0") for f in flags])
+
+
+def lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of each ``kind`` with the lowest ``draw``, and how many rows it has.
+
+    ``rows`` has the columns ``kind``, ``draw`` and ``key``. Every task sums up
+    its rows in one pass, and only these summaries are shuffled and merged.
+    Returns ``kind``, ``key`` and ``place`` (0 for the lowest draw); one row per
+    kind has no key, and its ``place`` is the number of rows.
+    """
+    ship_package(rows.sparkSession)
+
+    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, int] = {}
+        kept: dict[str, pa.Table] = {}
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            for kind in pc.unique(batch.column("kind")).to_pylist():
+                own = table.filter(pc.equal(table["kind"], kind))
+                counts[kind] = counts.get(kind, 0) + own.num_rows
+                both = pa.concat_tables([kept[kind], own]) if kind in kept else own
+                kept[kind] = both.take(pc.select_k_unstable(both, size, [("draw", "ascending"), ("key", "ascending")]))
+        for kind, table in kept.items():
+            none, names = pa.nulls(1, pa.int64()), ["kind", "draw", "key", "n"]
+            for batch in table.to_batches():
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(batch.num_rows, pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([pa.array([kind]), none, none, pa.array([counts[kind]])], names)
+
+    parts = rows.select("kind", "draw", F.col("key").cast("long").alias("key")).mapInArrow(summary, "kind string, draw long, key long, n long").checkpoint()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "key"))
+    lowest = parts.where(F.col("n").isNull()).withColumn("place", place).where(F.col("place") <= size)
+    totals = parts.where(F.col("n").isNotNull()).groupBy("kind").agg(F.sum("n").alias("place"))
+    return lowest.select("kind", "key", (F.col("place") - 1).cast("long").alias("place")).unionByName(totals.withColumn("key", F.lit(None).cast("long")))
+
+
+def share_quotas(sizes: dict[str, int], minimums: Sequence[int], total: int, seed: int) -> list[tuple[str, int, int, int]]:
+    """How many rows each round takes from each combination of flags.
+
+    ``sizes`` counts the rows by their flags, written as in '010'. Returns
+    ``(flags, first, end, stage)``: the round takes the rows in places ``first``
+    to ``end`` of the combination's random order. A round draws from all rows it
+    may take alike: it draws places in all of them together, and counts how many
+    fall into each combination.
+    """
+    taken, plan = dict.fromkeys(sorted(sizes), 0), []
+    for stage, minimum in enumerate([*minimums, None], start=1):
+        counts = (lambda flags: True) if minimum is None else (lambda flags, at=stage - 1: flags[at] == "1")
+        room = int(total) - sum(taken.values())
+        have = sum(n for flags, n in taken.items() if counts(flags))
+        need = room if minimum is None else min(max(int(minimum) - have, 0), room)
+        open_rows = {flags: sizes[flags] - n for flags, n in taken.items() if counts(flags)}
+        ends = list(accumulate(open_rows.values()))
+        available = ends[-1] if ends else 0
+        drawn = random.Random(f"{seed} {stage}").sample(range(available), min(need, available))
+        for flags, n in Counter(list(open_rows)[bisect_right(ends, place)] for place in drawn).items():
+            plan.append((flags, taken[flags], taken[flags] + n, stage))
+            taken[flags] += n
+    return plan
+
+
 def sample_with_quotas(
     eligible: DataFrame,
     flags: Sequence[str],
@@ -182,36 +251,17 @@ def sample_with_quotas(
     lowest-priority quota gives way.  Returns ``(key, stage)`` with stages
     1..len(flags) and len(flags)+1 for the fill.
 
-    The selection is at most ``total`` rows; after each round it is
-    checkpointed to the shared checkpoint folder so that the plan of the next
-    round does not grow and a lost executor does not redraw earlier rounds.
+    The corpus is read once, whatever the number of flags. Rows with the same
+    flags are alike to every round, so it is enough to know how many there are
+    of each combination and which ``total`` of them come first in a random
+    order; the rounds then only share out places in these orders.
     """
     _check(flags, minimums)
-    work_root(eligible.sparkSession)  # checkpoints go to the shared folder
-    pool = eligible.select(key, *flags)
-    schema = "{} bigint, stage int".format(key)
-    selected = eligible.sparkSession.createDataFrame([], schema)
-    for k, (flag, minimum) in enumerate(zip(flags, minimums), start=1):
-        # The selection is small and checkpointed (so without size estimates):
-        # copy it to the scan tasks rather than shuffling the pool.
-        chosen = pool.join(replicate_small(selected.select(key)), key, "left_semi")
-        have = scalar(chosen.agg(F.count_if(_flag_positive(pool, flag)).alias("n")), "n") or 0
-        need = max(0, int(minimum) - int(have))
-        if need == 0:
-            continue
-        candidates = exclude_selected(filter_positive(pool, flag), selected, key)
-        drawn = sample_exact(candidates, need, seed, stage=k, key=key).select(key, F.lit(k).alias("stage"))
-        selected = selected.unionByName(drawn).checkpoint(eager=True)
-    fill_stage = len(flags) + 1
-    room = int(total) - (scalar(selected.agg(F.count(F.lit(1))), None) or 0)
-    if room > 0:
-        candidates = exclude_selected(pool, selected, key)
-        drawn = sample_exact(candidates, room, seed, stage=fill_stage, key=key).select(
-            key, F.lit(fill_stage).alias("stage")
-        )
-        selected = selected.unionByName(drawn).checkpoint(eager=True)
-    # Earlier rounds first; within a round, the draw order decides who stays.
-    own_draw = F.xxhash64(F.lit(int(seed)), F.col("stage"), F.col(key))
-    return selected.orderBy("stage", own_draw, key).limit(int(total)).select(
-        key, F.col("stage").cast("int")
-    )
+    work_root(eligible.sparkSession)  # the summaries go to the shared folder
+    rows = eligible.select(_positive_flags(eligible, flags).alias("kind"), draw_key(seed, 0, key).alias("draw"), F.col(key).alias("key"))
+    lowest = lowest_draws(rows, max(int(total), 1))
+    sizes = {row.kind: row.place for row in lowest.where(F.col("key").isNull()).collect()}
+    plan = share_quotas(sizes, minimums, total, seed)
+    shares = eligible.sparkSession.createDataFrame(plan, "kind string, first long, end long, stage int")
+    taken = lowest.where(F.col("key").isNotNull()).join(F.broadcast(shares), "kind").where("place >= first and place < end")
+    return taken.select(F.col("key").alias(key), "stage")

@@ -177,7 +177,7 @@ def with_row_index(spark: SparkSession, d: str) -> DataFrame:
     """Review positions 0..N-1 by air time (nulls last), then original_index."""
     seg = _t(spark, d, "segments").select("original_index", "datetime")
     order = [F.col("datetime").asc_nulls_last(), F.col("original_index").asc()]
-    return I.with_row_index(seg, order, name="position").select("original_index", "position")
+    return I.row_numbers(seg, order, ["original_index"])
 
 
 def select_output_columns(spark: SparkSession, d: str) -> DataFrame:
@@ -290,7 +290,8 @@ def review_sample(spark: SparkSession, d: str) -> DataFrame:
     keys = S.sample_with_quotas(eligible, p.sample_flags, p.sample_minimums, p.sample_total, p.sample_seed)
     seg = _t(spark, d, "segments")
     rows = I.lookup_items(seg, keys, [c for c in seg.columns if c != "original_index"])
-    return I.with_row_index(rows, ["original_index"], name="review_position", num_partitions=1)
+    places = I.row_numbers(keys, ["original_index"], ["original_index"], "review_position", num_partitions=1)
+    return rows.join(F.broadcast(places), "original_index")
 
 
 def draw_review_sample(spark: SparkSession, d: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from labelspark.operators import items as I
 from labelspark.plans import jobs
 
 JOBS = [
@@ -58,11 +60,19 @@ def test_fold_does_not_shuffle_the_corpus(spark, sf001):
     assert "BroadcastHashJoin [original_index" in text and "LeftSemi" in text
 
 
-def test_row_index_has_no_corpus_wide_window(spark, sf001):
-    text = plan(jobs.with_row_index(spark, sf001))
-    assert "rangepartitioning" in text
+def test_row_index_is_shared_among_tasks(spark, sf001):
+    numbers = jobs.with_row_index(spark, sf001)
     # The only window runs over the one-row-per-partition size table.
-    assert text.count("Window [") == 1
+    assert plan(numbers).count("Window [") == 1
+    sizes = [r["count"] for r in numbers.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(sizes) < 2 * min(sizes)
+
+
+def test_row_index_stores_keys_only(spark):
+    wide = spark.range(1000).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    scans = [line for line in plan(I.with_row_index(wide, ["id"])).splitlines() if "Scan ExistingRDD" in line]
+    assert scans and not any("text" in line for line in scans)
 
 
 @pytest.mark.parametrize(

@@ -133,3 +133,35 @@ def test_review_sample_written_as_feather_reads_back_exactly(spark, odd):
     drawn = jobs.review_sample(spark, odd)
     assert written.dtypes == drawn.dtypes
     assert sorted(spark_rows(written)) == sorted(spark_rows(drawn))
+
+
+def test_quota_draws_are_uniform():
+    """Over many seeds, every row a round may take is taken equally often."""
+    sizes, times = {"10": 30, "11": 10, "01": 20, "00": 40}, 4000
+    taken = {(flags, stage): 0 for flags in sizes for stage in (1, 2, 3)}
+    for seed in range(times):
+        plan = S.share_quotas(sizes, [20, 15], 50, seed)
+        assert sum(end - first for _, first, end, _ in plan) == 50
+        for flags, first, end, stage in plan:
+            taken[flags, stage] += end - first
+    assert taken["01", 1] == taken["00", 1] == taken["10", 2] == taken["00", 2] == 0
+    # 20 of the 40 rows with the first flag; the second needs 15 less those of them that have it too.
+    assert abs(taken["10", 1] / times - 15) < 0.2 and abs(taken["11", 1] / times - 5) < 0.2
+    second = (taken["01", 2] + taken["11", 2]) / times
+    assert abs(second - 10) < 0.2 and abs(taken["01", 2] / times - 10 * 20 / 25) < 0.2
+
+
+def test_quota_sample_reads_the_corpus_once(spark, sf001):
+    p = jobs.project(spark, sf001)
+    eligible = S.drop_missing_flags(spark.read.parquet(f"{sf001}/segments.parquet"), p.sample_flags)
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    narrow = eligible.select("original_index", *p.sample_flags)
+    counted = narrow.mapInArrow(count, narrow.schema)
+    assert S.sample_with_quotas(counted, p.sample_flags, [30, 30, 30], 100, 67).count() == 100
+    assert reads.value == eligible.count()
