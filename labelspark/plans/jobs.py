@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from labelspark.functions import labels as L
 from labelspark.functions import text as TX
 from labelspark.operators import annotations as A
+from labelspark.operators import carrying as C
 from labelspark.operators import edits as E
 from labelspark.operators import imports as IM
 from labelspark.operators import items as I
@@ -31,6 +32,7 @@ from labelspark.operators import legacy as LG
 from labelspark.operators import queues as Q
 from labelspark.operators import reports as R
 from labelspark.operators import sampling as S
+from labelspark.operators import votes as V
 from labelspark.project import Project, project_tasks
 from labelspark.session import new_run_dir, work_root
 from labelspark.sources import feather as FE
@@ -515,6 +517,109 @@ def label_distribution_current(spark: SparkSession, d: str) -> DataFrame:
     return R.class_distribution(current_labels(spark, d), _class_columns(p))
 
 
+# ------------------------------------------------------------------- votes
+
+
+def final_labels(spark: SparkSession, d: str) -> DataFrame:
+    """The label that most annotators gave, per item and task (not written)."""
+    return V.combine_votes(current_labels(spark, d), project(spark, d).classification)
+
+
+def combine_annotator_labels(spark: SparkSession, d: str) -> DataFrame:
+    """One final label per item and task from all annotators' current labels.
+
+    Writes them to ``labels`` in a fresh folder, and beside it, as ``disputed``,
+    the items and tasks whose votes are tied and which a person must settle.
+    """
+    out = new_run_dir(spark, "final_labels")
+    final_labels(spark, d).write.parquet(f"{out}/labels")
+    combined = spark.read.parquet(f"{out}/labels")
+    combined.where("disputed").select("original_index", "task", "votes", "top_votes").write.parquet(f"{out}/disputed")
+    return combined
+
+
+def annotator_agreement(spark: SparkSession, d: str) -> DataFrame:
+    """How far each two annotators agree on the items both labeled, beyond chance."""
+    return V.annotator_agreement(current_labels(spark, d), project(spark, d).classification)
+
+
+def evaluate_sampling_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Each sampling flag that a task asks about too, against the annotators' final labels."""
+    p = project(spark, d)
+    tasks = {t.column for t in p.classification}
+    flags = {flag: f"{flag}_label" for flag in p.sample_flags if f"{flag}_label" in tasks}
+    return V.evaluate_flags(_t(spark, d, "segments"), final_labels(spark, d), flags)
+
+
+def keyword_yield(spark: SparkSession, d: str) -> DataFrame:
+    """For each highlight keyword, the segments that contain it and how the first task's labels fell there."""
+    p = project(spark, d)
+    return V.keyword_yield(_t(spark, d, "segments"), p.highlight_words, final_labels(spark, d), p.classification[0].column, p.text_column)
+
+
+# --------------------------------------------------------- changed projects
+
+
+def carry_labels(spark: SparkSession, d: str, corpus: DataFrame) -> DataFrame:
+    """Move the saved labels to a rebuilt corpus by content; returns where each label row went.
+
+    ``corpus`` has the new ``position`` of every row with its text and time. A
+    fresh folder gets ``labels``, the label rows under their new positions, and
+    ``unmatched``, those without exactly one matching row. If an annotator has
+    labeled two old rows that became one, the row saved first stays.
+    """
+    labels = resumed(spark, d)
+    out = new_run_dir(spark, "carried_labels")
+    C.match_labels(labels, corpus).write.parquet(f"{out}/all")
+    found = spark.read.parquet(f"{out}/all")
+    moved = found.where("matches = 1").withColumn("original_index", F.col("new_index")).select(*labels.columns)
+    A.resume_labels(moved, SAVED_ORDER).write.parquet(f"{out}/labels")
+    found.where("matches <> 1").write.parquet(f"{out}/unmatched")
+    return found.select("annotator_id", "original_index", "new_index", "matches")
+
+
+def rebuild_labels(spark: SparkSession, d: str, settings: DataFrame) -> DataFrame:
+    """Label tables for a project whose settings got new tasks, from all edits ever made.
+
+    Edits for the new tasks, once rejected, now count. Returns each row's cells,
+    whether it is ``complete``, and whether it is ``reopened``: complete before,
+    but not in a new classification task. Edits that are still invalid go to a
+    quarantine table; the labels are saved as a new version beside the last one.
+    """
+    p = Project.from_settings(settings)
+    edits, seg, saved = (_t(spark, d, name) for name in ("label_edits", "segments", "saved_labels"))
+    root = project_dir(spark, d, "rebuilt_labels")
+    SN.save_snapshot(E.quarantine_edits(edits, seg, p.tasks), f"{root}/quarantine", partition_by=(), allow_empty=True)
+    folded = E.fold_edits(resumed(spark, d, ["datetime", "text", *p.label_columns]), edits, seg, p.tasks)
+    if SN.save_snapshot(folded, f"{root}/labels") is None:
+        return _with_reopened(folded.limit(0), p, saved.columns)
+    return _with_reopened(SN.latest_snapshot(spark, f"{root}/labels", schema=folded.schema), p, saved.columns)
+
+
+def _with_reopened(labels: DataFrame, p: Project, earlier: list[str]) -> DataFrame:
+    complete, before = L.is_complete(_class_columns(p)), L.is_complete([c for c in _class_columns(p) if c in earlier])
+    return labels.select("annotator_id", "original_index", *p.label_columns, complete.alias("complete"), (before & ~complete).alias("reopened"))
+
+
+def open_legacy_labels(spark: SparkSession, d: str, settings: DataFrame) -> DataFrame:
+    """A legacy project's labels as the current app shows them, with its older settings.
+
+    Its label tables are saved one folder per annotator. ``features`` lists the
+    chosen features in the settings' order; with no classification tasks in the
+    settings, a row is ``complete`` when it has a class.
+    """
+    p = Project.from_settings(settings)
+    submissions, seg = _t(spark, d, "row_submissions"), _t(spark, d, "segments")
+    labels = LG.apply_submissions(submissions, seg, p.legacy_classes, p.legacy_features)
+    out = new_run_dir(spark, "legacy_labels")
+    SN.write_by_annotator(labels, out)
+    labels = spark.read.schema(labels.schema).parquet(out)
+    features = next((t for t in p.features if t.column == "label_features"), None)
+    chosen = L.vocabulary_members("label_features", features.labels if features else [])
+    complete = L.is_complete(_class_columns(p) or ["label_classification"])
+    return labels.select("annotator_id", "original_index", "label_classification", "label_features", chosen.alias("features"), complete.alias("complete"))
+
+
 # ------------------------------------------------------------------- legacy
 
 

@@ -38,12 +38,12 @@ def project_tasks(settings: DataFrame) -> DataFrame:
     kind = F.when(F.col("section") == "classification_tasks", "classification").otherwise("features")
     names = s.where(F.col("key").rlike(r"^task[0-9]+_name$")).select(
         "section",
-        F.regexp_extract("key", r"^task([0-9]+)_name$", 1).cast("int").alias("task_no"),
+        F.regexp_extract("key", r"^task([0-9]+)_name$", 1).try_cast("int").alias("task_no"),
         F.trim("value").alias("name"),
     )
     labels = s.where(F.col("key").rlike(r"^task[0-9]+_labels$")).select(
         "section",
-        F.regexp_extract("key", r"^task([0-9]+)_labels$", 1).cast("int").alias("task_no"),
+        F.regexp_extract("key", r"^task([0-9]+)_labels$", 1).try_cast("int").alias("task_no"),
         _split_list(F.col("value")).alias("labels"),
     )
     # The first gap: the smallest number >= 1 that has no task name.
@@ -141,6 +141,10 @@ class Project:
             for r in sorted(task_rows, key=lambda r: (r["kind"] != "classification", r["task_no"]))
         ]
 
+        # Older settings describe one set of features in a section of its own.
+        if ("features", "name") in conf and not any(section in TASK_SECTIONS for section, _ in conf):
+            tasks = [Task(conf["features", "name"].strip(), "features", tuple(normalize_words(conf.get(("features", "labels")))), "label_features")]
+
         def get(section, key, default=""):
             v = conf.get((section, key))
             return default if v is None else v
