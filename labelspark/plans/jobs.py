@@ -730,6 +730,6 @@ def write_feather_export(spark: SparkSession, d: str) -> DataFrame:
     """Export each annotator's resumed labels as Feather files and read them back."""
     labels = resumed(spark, d)
     out = new_run_dir(spark, "feather_export")
-    if FE.write_feather(labels.repartition("annotator_id"), out, partition_column="annotator_id") is None:
+    if FE.write_feather(SN.divided(labels, ["annotator_id"]), out, partition_column="annotator_id") is None:
         return labels.limit(0)
     return FE.read_feather(spark, out)

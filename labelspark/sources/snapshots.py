@@ -60,6 +60,17 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
+def divided(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` dealt to tasks for writing a folder per value of ``columns``.
+
+    Rows of one value meet in one task, so a small value gets a single file.
+    Spark measures the shuffled data and splits what is much larger than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a large value is
+    written by several tasks.
+    """
+    return df.hint("rebalance", *columns) if columns else df
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), allow_empty: bool = True) -> bool:
     """Write ``df`` as the complete folder ``path``; False if nothing was published.
 
@@ -72,7 +83,7 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), allow_em
     fs, _, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
     staging = f"{path.rsplit('/', 1)[0]}/_staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = divided(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
@@ -129,5 +140,5 @@ def latest_snapshot(
 def write_by_annotator(df: DataFrame, path: str, column: str = "annotator_id") -> str:
     """Write rows into one folder per value of ``column``; reads filtered on it
     touch only that folder."""
-    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    divided(df, [column]).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path

@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pyarrow.ipc as ipc
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from labelspark.sources import feather as FE
@@ -197,3 +198,22 @@ def test_csv_tells_empty_from_missing(spark, tmp_path):
     df = spark.createDataFrame([(1, "", None), (2, None, ""), (3, 'a "q", \n b', " x ")], "id int, a string, b string")
     path = text_formats.write_csv(df, str(tmp_path / "csv"))
     assert text_formats.read_csv(spark, path, df.schema).orderBy("id").collect() == df.collect()
+
+
+def test_large_annotators_are_written_by_several_tasks(spark, tmp_path):
+    busy = spark.range(200_000).select(F.lit("user_busy").alias("annotator_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows = busy.unionByName(spark.range(2000).select(F.concat(F.lit("user_"), F.col("id") % 20).alias("annotator_id"), F.lit("short").alias("text")))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        SN.write_by_annotator(rows.repartition(8), str(tmp_path / "parquet"))
+        FE.write_feather(SN.divided(rows.repartition(8), ["annotator_id"]), str(tmp_path / "feather"), partition_column="annotator_id")
+    finally:
+        spark.conf.set(setting, before)
+    for kind in ("parquet", "feather"):
+        folders = [p for p in (tmp_path / kind).iterdir() if p.is_dir()]
+        files = {p.name: len([f for f in p.iterdir() if f.suffix == f".{kind}"]) for p in folders}
+        assert len(files) == 21
+        assert files.pop("annotator_id=user_busy") > 3
+        assert sum(n == 1 for n in files.values()) >= 10 and max(files.values()) <= 4
