@@ -13,7 +13,10 @@ without listing them, the join runs in two steps. First each shingle ties the
 documents that have it to one of them, the one with the fewest rarer shingles,
 and the links found are joined into components. Then only pairs from different
 components are looked up, with the full test, so that no link that could join
-two groups is missed.
+two groups is missed. Documents around one common passage may share popular
+shingles without being similar; a short signature of each set tells most of them
+apart where they meet: every shingle that only one of two sets has flips one bit
+between their signatures, so linked sets never differ in more bits than that.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ COMPARE_COST = 20
 #: A shingle expected in more documents is dealt to several tasks.
 HOT = 2000
 SALTS = 64
+#: 64-bit parts of a set's signature.
+SIGNATURE = 8
 #: Bits of the filter of documents to compare.
 FILTER_BITS = 22
 
@@ -57,15 +62,24 @@ def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.nda
 
 
 def _classes(docs: DataFrame, width: int) -> DataFrame:
-    """Size and two fingerprints of each document's set. Equal sets have equal fingerprints."""
+    """Size, two fingerprints and the signature of each document's set. Equal sets have equal fingerprints."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             runs, bounds = _shingle_sets(batch, width)
             prints = [np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(runs ^ np.uint64(k)))))[bounds]).view(np.int64) for k in (1, 2)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(np.diff(bounds), pa.int64()), "p": pa.array(prints[0]), "q": pa.array(prints[1])})
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(_signatures(runs, bounds).ravel()), SIGNATURE)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(np.diff(bounds), pa.int64()), "p": pa.array(prints[0]), "q": pa.array(prints[1]), "bits": bits.cast(pa.list_(pa.int64()))})
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, p long, q long")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, p long, q long, bits array<long>")
+
+
+def _signatures(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits of each set, as ``SIGNATURE`` numbers: a bit tells whether an odd number of shingles fall on it."""
+    count, size = len(bounds) - 1, 64 * SIGNATURE
+    places = np.repeat(np.arange(count), np.diff(bounds)) * size + (mix(runs) % np.uint64(size)).astype(np.int64)
+    odd = (np.bincount(places, minlength=count * size) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(count, SIGNATURE)
 
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -180,7 +194,17 @@ def _hub_pairs(posts: DataFrame, percent: int) -> DataFrame:
     return pairs.where("shared >= asked").select("a", "b")
 
 
-def _pairs_between(posts: DataFrame, percent: int) -> DataFrame:
+def _near_signatures(a: str, b: str, percent: int) -> Column:
+    """False only for sets that differ in more shingles than linked ones do.
+
+    Linked sets of n and m shingles share percent / (100 + percent) of n + m, so
+    (100 - percent) / (100 + percent) of n + m at most are in only one of them.
+    """
+    differ = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(SIGNATURE)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def _pairs_between(posts: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share as many prefix shingles as they ask for.
 
     Linked documents share a shingle early enough to be each other's first, so
@@ -191,11 +215,11 @@ def _pairs_between(posts: DataFrame, percent: int) -> DataFrame:
     """
     sizes = posts.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).where("n > 1")
-    me = F.struct("place", "size", "doc", "component")
-    mixed = posts.join(largest.select("shingle", "largest"), "shingle").select("shingle", "largest", me.alias("x"))
+    me = F.struct("place", "size", "doc", "component", "bits")
+    mixed = posts.join(largest.select("shingle", "largest"), "shingle").join(signatures, "doc").select("shingle", "largest", me.alias("x"))
     a = mixed.where("x.component <> largest").select("shingle", F.col("x").alias("a"))
     b = mixed.select("shingle", F.col("x").alias("b"), (F.col("x.component") == F.col("largest")).alias("main"))
-    pairs = a.join(b, "shingle").where("a.component <> b.component and (main or a.doc < b.doc)").where(_possible("a", "b", percent, 1))
+    pairs = a.join(b, "shingle").where("a.component <> b.component and (main or a.doc < b.doc)").where(_possible("a", "b", percent, 1) & _near_signatures("a", "b", percent))
     pairs = pairs.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
     after = F.max(F.floor((F.col("size") * percent + 99) / 100) - F.col("matches"))
     for side in ("a", "b"):
@@ -244,7 +268,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     near = links(_hub_pairs(posts, percent))
     found = connected_components(near).select(F.col("node").alias("doc"), "component")
     rest = at_root(posts.drop("hub", "salt"), "doc").distinct().join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    far = links(_pairs_between(rest.checkpoint(), percent))
+    signatures = known.groupBy(F.col("doc_id").alias("doc")).agg(F.first("bits").alias("bits"))
+    far = links(_pairs_between(rest.checkpoint(), signatures, percent))
 
     tied = near.unionByName(far).unionByName(copies.select(F.col("doc").alias("a"), F.col("root").alias("b")))
     component = connected_components(tied).select(F.col("node").alias("doc_id"), "component")
