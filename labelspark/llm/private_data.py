@@ -1,10 +1,12 @@
 """Find personal data with patterns and a boosted-tree filter of further candidates.
 
-Four strict patterns, with their checks, always count. Two loose generators
-propose more spans that look like an address or a number. Boosted trees learn
-from the strict findings which of the loose spans carry personal data, by their
-format and the characters before them, and a threshold set on held-out spans
-selects those to redact. Everything runs as SQL functions and Spark's own trees.
+Four strict patterns, with their checks, always count. Three loose generators
+propose more spans that look like an address, one spelled out, or a number.
+Boosted trees learn which of them carry personal data, by their format and the
+characters before them. Their examples are the strict findings where they stand,
+and the same findings disguised: addresses with words for their signs, phone
+numbers without their plus. A threshold set on held-out spans selects those to
+redact. Everything runs as SQL functions and Spark's own trees.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Loose generators: anything around an at sign, and digits with light punctuation.
+_AT, _DOT = (rf"\x20?[\[({{<\x20]{word}[\])}}>\x20]\x20?" for word in ("(?:at|AT|@)", "(?:dot|DOT|\\.)"))
+#: Loose generators: anything around an at sign, the same in words, and digits with light punctuation.
 LOOSE = {
     "address": r"(?:\G|(?<![^\s@]))[^\s@]++@[^\s@]++",
+    "spelled": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++(?:{_DOT}[{_LOCAL}]+)*{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+",
     "number": r"[+(]?[0-9](?:[\x20().\x2F-]{0,3}[0-9]){6,}+",
 }
 
@@ -43,6 +47,7 @@ def features() -> dict[str, Column]:
         "separators": character_count("value", r"\x20()\x2F-"),
         "plus": F.col("value").startswith("+").cast("double"),
         "at": F.col("value").contains("@").cast("double"),
+        "brackets": character_count("value", r"()\[\]{}<>"),
         "after_space": F.col("before").rlike(r"\s$").cast("double"),
         "after_letter": F.col("before").rlike(r"\p{L}$").cast("double"),
         "after_sign": F.col("before").rlike(r"[=:#]\s*$").cast("double"),
@@ -67,13 +72,22 @@ def _passes() -> Column:
     )
 
 
-def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFrame | None:
+def _disguised(strict: DataFrame) -> DataFrame:
+    """Strict addresses and phone numbers as people write them to escape patterns."""
+    spelled = F.replace(F.replace("value", F.lit("@"), F.lit(" (at) ")), F.lit("."), F.lit(" (dot) "))
+    value = F.when(F.col("kind") == "email", spelled).otherwise(F.substr("value", F.lit(2)))
+    return strict.where(F.col("kind").isin("email", "phone")).select("row", "span", value.alias("value"), "before", F.lit(1.0).alias("label"))
+
+
+def _select(candidates: DataFrame, sample_rows: int) -> DataFrame | None:
     """Candidates that the trees score above the calibrated threshold.
 
     A fifth of the spans, by their values, is held out. The trees learn from a
-    sample of up to about ``sample_rows`` of the others, half of them true if
-    there are enough. The threshold is the lowest score from which on at least
-    ``precision`` of all held-out spans are true.
+    sample of up to about ``sample_rows`` of the others, half of them examples if
+    there are enough. Spans that are no examples may hold personal data all the
+    same, so their share above a threshold is no error rate. The threshold is the
+    one with the greatest squared recall of the held-out examples for the share
+    of all held-out spans that it selects, which favours selecting them alone.
     """
     table = VectorAssembler(inputCols=list(features()), outputCol="features").transform(candidates.withColumns(features()))
     held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
@@ -83,15 +97,15 @@ def _select(candidates: DataFrame, sample_rows: int, precision: float) -> DataFr
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(train)
     score = F.round(vector_to_array("probability")[1], 2)
     held = model.transform(table.where(held_out)).groupBy(score.alias("score")).agg(F.sum("label").alias("true"), F.count("*").alias("all")).collect()
-    threshold, true, every = None, 0.0, 0
+    known, threshold, most, true, every = sum(row["true"] for row in held), None, 0.0, 0.0, 0
     for row in sorted(held, key=lambda row: -row.score):
         true, every = true + row["true"], every + row["all"]
-        if true >= precision * every:
-            threshold = row.score
-    return None if threshold is None else model.transform(table).where(score >= threshold)
+        if true * true / every > most:
+            threshold, most = row.score, true * true / every
+    return None if not known else model.transform(table).where(score >= threshold)
 
 
-def find_private_data(docs: DataFrame, sample_rows: int = 5000, precision: float = 0.95) -> DataFrame:
+def find_private_data(docs: DataFrame, sample_rows: int = 5000) -> DataFrame:
     """One row per document: ``doc_id``, ``base`` and ``added`` spans.
 
     Spans have ``place`` (the kind's number in the order of ``STRICT``, then
@@ -111,7 +125,8 @@ def find_private_data(docs: DataFrame, sample_rows: int = 5000, precision: float
 
     candidates = by_row.select("row", "base", F.explode("loose").alias("at")).select("row", "base", "at.*")
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (b["end"] > F.col("span.start")))
-    chosen = _select(candidates.select("row", "span", "value", "before", overlaps.cast("double").alias("label")), sample_rows, precision)
+    examples = candidates.select("row", "span", "value", "before", overlaps.cast("double").alias("label"))
+    chosen = _select(examples.unionByName(_disguised(found.where(~loose & _passes()))), sample_rows)
     result = rows.join(by_row.select("row", "base"), "row", "left")
     none = F.array().cast("array<struct<place: int, start: bigint, end: bigint, kind: string>>")
     if chosen is None:

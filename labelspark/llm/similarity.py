@@ -77,7 +77,7 @@ def _classes(docs: DataFrame, width: int) -> DataFrame:
 def _signatures(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bits of each set, as ``SIGNATURE`` numbers: a bit tells whether an odd number of shingles fall on it."""
     count, size = len(bounds) - 1, 64 * SIGNATURE
-    places = np.repeat(np.arange(count), np.diff(bounds)) * size + (mix(runs) % np.uint64(size)).astype(np.int64)
+    places = np.repeat(np.arange(count), np.diff(bounds)) * size + (runs & np.uint64(size - 1)).astype(np.int64)
     odd = (np.bincount(places, minlength=count * size) & 1).astype(np.uint8)
     return np.packbits(odd, bitorder="little").view(np.int64).reshape(count, SIGNATURE)
 

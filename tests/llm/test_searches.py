@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from labelspark.llm import private_data, secrets
@@ -80,6 +81,21 @@ def test_added_spans_do_not_depend_on_the_first_documents(spark):
     assert [len(row.added) for row in found] == [1] * 5
 
 
+def test_disguised_data_is_found_and_other_numbers_stay(spark):
+    """Made-up addresses and phone numbers, some disguised, among dates, part numbers and measures."""
+    rng = random.Random(6)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    phone = lambda: f"{rng.randint(1, 99)} ({number(3)}) {number(3)}-{number(4)}"
+    name = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    rows = [(i, f"write to {name()}{rng.choice(['', '.' + name()])}@{name()}.{rng.choice(['org', 'example.org'])} or call +{phone()} today") for i in range(400)]
+    rows += [(1000 + i, f"reach {name()} (at) {name()} (dot) org or ring {phone()} today") for i in range(60)]
+    rows += [(2000 + i, rng.choice([f"part {number(4)}-{number(4)}-{number(2)} fits", f"on 2020-0{rng.randint(1, 9)}-1{number(1)} 10.30", f"id {number(12)} and x{number(9)}", "look at (at) it"])) for i in range(600)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    hits = {row.doc_id: {span.kind for span in row.added} for row in found}
+    assert sum({"spelled", "number"} <= hits[1000 + i] for i in range(60)) >= 54
+    assert sum(bool(hits[2000 + i]) for i in range(600)) <= 12
+
+
 def test_rare_secrets_after_many_false_alarms(spark):
     rows = [(i, f"see documentation/internationalization/page{i} for more", "doc/readme") for i in range(400)]
     rows += [(1000 + i, f"then they wrote ghp_{i * 7919:08d}aB3xK9{i * 104729:010d}Qz on the wall", "doc/readme") for i in range(6)]
