@@ -183,13 +183,15 @@ def test_three_batches_and_a_restart_keep_every_report_current(spark, sf0001, tm
             if f.endswith(".parquet"):
                 os.rename(f"{part}/{f}", f"{edits}/{number}-{f}")
         labels, people, items = jobs.current_labels(spark, folder), tables["annotators"], tables["segments"]
-        assert _rows(stream_jobs.stream_label_edits(spark, folder)) == _rows(labels)
-        assert _rows(stream_jobs.stream_labeling_progress(spark, folder)) == _rows(R.labeling_progress(people, labels, items))
-        assert _rows(stream_jobs.stream_class_distribution(spark, folder)) == _rows(R.class_distribution(labels, columns, with_rank=False))
-        assert _rows(stream_jobs.stream_work_queue(spark, folder)) == _rows(Q.work_queue(people, items, labels, columns))
+        stream = stream_jobs.label_stream(spark, folder)
+        assert _rows(stream.current(spark)) == _rows(labels)
+        tally = stream.tally(spark)
+        assert _rows(R.labeling_report(people, R.tally_counts(tally), items)) == _rows(R.labeling_progress(people, labels, items))
+        assert _rows(tally.where("task is not null")) == _rows(R.class_distribution(labels, columns, with_rank=False))
+        assert _rows(Q.queue_report(people, items, stream.queues(spark), items.count())) == _rows(Q.work_queue(people, items, labels, columns))
         want = E.quarantine_edits(spark.read.parquet(edits), items, tasks)
-        assert _rows(stream_jobs.stream_edit_quarantine(spark, folder)) == _rows(want)
-        table = stream_jobs.label_stream(spark, folder).labels(spark)
+        assert _rows(stream.quarantined(spark)) == _rows(want)
+        table = stream.labels(spark)
         assert table.versions() == list(range(number + 2))
         sizes.append(table.changes(number + 1).count())
         assert sizes[-1] == table.changes(number + 1).join(spark.read.parquet(f"{table.root.removesuffix('/labels')}/cells/v={number + 1:012d}"), ["annotator_id", "original_index"], "left_semi").count()
