@@ -82,6 +82,11 @@ def _locally_valid(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     return edits.where(known_task(tasks) & label_rule(tasks))
 
 
+def valid_edits(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
+    """Edits of known tasks with acceptable values, with ``annotator_id``; their items are not checked."""
+    return _locally_valid(edits, tasks).withColumn("annotator_id", annotator_id("user_email"))
+
+
 def _order():
     return F.struct(F.col("edited_at"), F.col("edit_id"))
 

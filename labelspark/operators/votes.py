@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.operators.common import replicate_small
@@ -21,6 +21,16 @@ from labelspark.session import ship_package
 ITEM = "original_index"
 
 
+def label_counts(task: Task) -> Column:
+    """How many rows of a group have each label of a task, as structs of ``n`` and ``label``."""
+    return F.array(*[F.struct(F.count_if(F.col(f"`{task.column}`") == label).alias("n"), F.lit(label).alias("label")) for label in task.labels])
+
+
+def leading(counts: str) -> Column:
+    """The labels with the highest count, among the structs of :func:`label_counts`."""
+    return F.filter(counts, lambda c: c["n"] == F.array_max(F.transform(counts, lambda x: x["n"])))
+
+
 def combine_votes(labels: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """The final label of each item and task with a vote: the one most annotators gave.
 
@@ -30,17 +40,14 @@ def combine_votes(labels: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     item counts all labels of all tasks, so votes are summed before the shuffle.
     """
     tasks = [t for t in tasks if t.labels]
-    counted = [
-        F.array(*[F.struct(F.count_if(F.col(f"`{t.column}`") == label).alias("n"), F.lit(label).alias("label")) for label in t.labels]).alias(t.column)
-        for t in tasks
-    ]
+    counted = [label_counts(t).alias(t.column) for t in tasks]
     if not counted:
         return labels.select(ITEM).limit(0).selectExpr(ITEM, "'' as task", "'' as label", "0L as votes", "0L as top_votes", "false as disputed")
     per_task = F.array(*[F.struct(F.lit(t.column).alias("task"), F.col(f"`{t.column}`").alias("counts")) for t in tasks])
     counts = labels.groupBy(ITEM).agg(*counted).select(ITEM, F.inline(per_task))
     number = F.transform("counts", lambda c: c["n"])
     top = F.array_max(number)
-    leaders = F.filter("counts", lambda c: c["n"] == F.array_max(F.transform("counts", lambda x: x["n"])))
+    leaders = leading("counts")
     return counts.select(
         ITEM,
         "task",

@@ -26,10 +26,12 @@ from labelspark.functions import text as TX
 from labelspark.operators import annotations as A
 from labelspark.operators import carrying as C
 from labelspark.operators import edits as E
+from labelspark.operators import final as FI
 from labelspark.operators import imports as IM
 from labelspark.operators import items as I
 from labelspark.operators import legacy as LG
 from labelspark.operators import queues as Q
+from labelspark.operators import reliability as RE
 from labelspark.operators import reports as R
 from labelspark.operators import sampling as S
 from labelspark.operators import votes as V
@@ -543,6 +545,17 @@ def annotator_agreement(spark: SparkSession, d: str) -> DataFrame:
     return V.annotator_agreement(current_labels(spark, d), project(spark, d).classification)
 
 
+def estimate_annotator_reliability(spark: SparkSession, d: str) -> DataFrame:
+    """How often each annotator gives each label to items of each true label, estimated from all votes.
+
+    Each item's label probabilities, in which reliable annotators weigh more,
+    are written to a fresh folder.
+    """
+    rates, chances = RE.annotator_reliability(current_labels(spark, d), project(spark, d).classification)
+    chances.write.parquet(new_run_dir(spark, "label_probabilities"))
+    return rates
+
+
 def evaluate_sampling_flags(spark: SparkSession, d: str) -> DataFrame:
     """Each sampling flag that a task asks about too, against the annotators' final labels."""
     p = project(spark, d)
@@ -557,6 +570,33 @@ def keyword_yield(spark: SparkSession, d: str) -> DataFrame:
     return V.keyword_yield(_t(spark, d, "segments"), p.highlight_words, final_labels(spark, d), p.classification[0].column, p.text_column)
 
 
+# ---------------------------------------------------------- finished projects
+
+
+def export_final_dataset(spark: SparkSession, d: str) -> DataFrame:
+    """One row per labeled segment with its text and all annotators' joint labels, written as Feather files."""
+    p = project(spark, d)
+    dataset = FI.final_dataset(current_labels(spark, d), _t(spark, d, "segments"), p.tasks, p.output_columns)
+    out = new_run_dir(spark, "final_dataset")
+    if FE.write_feather(dataset, out) is None:
+        return dataset.limit(0)
+    return FE.read_feather(spark, out)
+
+
+def completion_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per annotator and day: segments fully labeled by its end, and those finished or reopened on it."""
+    p, edits, seg = _edit_inputs(spark, d)
+    return FI.completion_history(resumed(spark, d, _class_columns(p)), edits, seg, p.tasks)
+
+
+def estimate_topic_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per station and month, the estimated share of segments that mention wildfire, with its error."""
+    final = final_labels(spark, d).where("task = 'mentions_wildfire_label' AND label IS NOT NULL")
+    truth = final.select("original_index", (F.col("label") == "True").alias("label"))
+    groups = {"station": F.col("station"), "month": F.trunc("datetime", "month")}
+    return FI.estimate_share(_t(spark, d, "segments"), truth, groups, "mentions_wildfire")
+
+
 # --------------------------------------------------------- changed projects
 
 
