@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from labelspark.functions import labels as L
 from labelspark.functions import text as TX
 from labelspark.operators import annotations as A
+from labelspark.operators import assignment as AS
 from labelspark.operators import carrying as C
 from labelspark.operators import edits as E
 from labelspark.operators import final as FI
 from labelspark.operators import imports as IM
 from labelspark.operators import items as I
 from labelspark.operators import legacy as LG
+from labelspark.operators import prediction as PR
 from labelspark.operators import queues as Q
 from labelspark.operators import reliability as RE
 from labelspark.operators import reports as R
@@ -597,6 +599,27 @@ def estimate_topic_coverage(spark: SparkSession, d: str) -> DataFrame:
     return FI.estimate_share(_t(spark, d, "segments"), truth, groups, "mentions_wildfire")
 
 
+def label_rest_of_corpus(spark: SparkSession, d: str) -> DataFrame:
+    """For each segment without labels, how likely it mentions wildfire, learned from the labeled ones.
+
+    The flag of a segment with saved labels stands for its label. The quality on
+    labeled segments kept out of the learning is written to a fresh folder.
+    """
+    p = project(spark, d)
+    scores, quality = PR.score_unlabeled(_t(spark, d, "segments"), _t(spark, d, "saved_labels"), "mentions_wildfire", p.text_column)
+    quality.write.parquet(new_run_dir(spark, "prediction_quality"))
+    return scores
+
+
+def assign_review_work(spark: SparkSession, d: str) -> DataFrame:
+    """Which active annotators label which segments next, so that two people complete each one."""
+    p = project(spark, d)
+    items = _t(spark, d, "segments").where(TX.clean_text(p.text_column) != "").select("original_index")
+    workers = _t(spark, d, "annotators").where("active").select(L.annotator_id("email").alias("annotator_id"))
+    done = current_labels(spark, d).where(L.is_complete(_class_columns(p)))
+    return AS.assign_items(items, workers, done)
+
+
 # --------------------------------------------------------- changed projects
 
 
