@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labelspark.llm.removal import Passages, cut_passages
 from labelspark.llm.textarrays import SPACED, Texts, find_words, mix, range_hashes, text_bytes, text_slices, word_hashes
-from labelspark.session import ship_package
+from labelspark.session import ship_package, work_root
 
 
 def sentence_runs(texts: Texts, least_words: int) -> tuple[Passages, np.ndarray]:
@@ -56,6 +56,25 @@ def sentence_runs(texts: Texts, least_words: int) -> tuple[Passages, np.ndarray]
     return Passages(begins, ends, marks, owner), runs
 
 
+#: Keys that hold at least this share of a table's rows are split; there are at most 4,096 of them.
+SPLIT_SHARE = 1 / 4096
+#: Tasks that a split key's rows go to.
+SPLITS = 64
+
+
+def join_spread(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``keyed``, which has one row for each ``key`` and ``n``, its number of ``rows``.
+
+    Very common keys are split by document, and their single row is copied to each split.
+    """
+    total = keyed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = F.col("n") >= max(total * SPLIT_SHARE, 2)
+    split = F.broadcast(keyed.where(common).select(key, F.lit(SPLITS).alias("_splits")))
+    rows = rows.join(split, key, "left").withColumn("_split", F.when(F.col("_splits").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(SPLITS)).cast("int")))
+    copies = F.when(common, F.sequence(F.lit(0), F.lit(SPLITS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.drop("_splits").join(keyed.withColumn("_split", F.explode(copies)).drop("n"), [key, "_split"]).drop("_split")
+
+
 def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without repeated passages, ``removed_chars``.
 
@@ -63,6 +82,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
     the first. Null and empty texts stay as they are, and so do rows without a
     ``doc_id``. Repeated rows count as one document.
     """
+    work_root(docs.sparkSession)
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -75,6 +95,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
 
     runs = docs.where("doc_id is not null").mapInArrow(scan, "run long, doc_id long, place long, mark long")
     me = F.struct("doc_id", "place")
-    first = runs.groupBy("run").agg(F.min(me).alias("first"), F.max(me).alias("last")).where("first < last").select("run", "first")
-    repeated = runs.join(first, "run").where(me > F.col("first")).select("doc_id", "mark")
+    first = runs.groupBy("run").agg(F.min(me).alias("first"), F.max(me).alias("last"), F.count("*").alias("n")).where("first < last")
+    first = first.select("run", "first", "n").checkpoint()
+    repeated = join_spread(runs, first, "run").where(me > F.col("first")).select("doc_id", "mark")
     return cut_passages(docs, repeated, lambda texts: sentence_runs(texts, least_words)[0])
