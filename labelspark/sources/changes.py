@@ -2,9 +2,10 @@
 
 Saving a change writes only the new state of the rows it touches, as a folder
 ``changes=<version>``. Reading takes the newest state of every row: the latest
-change, or else the base. Once the changes hold a good share of the base's rows,
-the merged table is written as the next ``base=<version>``, so the cost of that
-is spread over the saves before it. The folders' names are the table's manifest:
+change, or else the base. Once several changes hold a good share of the base's
+rows, the merged table is written as the next ``base=<version>``, so the cost of
+that is spread over the saves before it. A single change, however large, is read
+as it stands and not written again. The folders' names are the table's manifest:
 each appears under its name only when it is complete, and none is ever altered,
 so every earlier version stays readable.
 """
@@ -29,8 +30,8 @@ class ChangeTable:
     """Rows of ``schema``, one per ``key``, in the folder ``root``.
 
     ``partition_by`` names the columns that the base is divided by, so that a
-    change reads only the parts it touches. A new base is written when the
-    changes reach ``compact_at`` of the base's rows.
+    change reads only the parts it touches. A new base is written when two or
+    more changes reach ``compact_at`` of the base's rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], partition_by: Sequence[str] = (), compact_at: float = 0.25):
@@ -71,7 +72,10 @@ class ChangeTable:
         changed = self.spark.read.schema(stored).parquet(*[self._path("changes", v) for v in changes])
         if wanted is not None:
             changed = changed.join(wanted, self.key, "left_semi")
-        latest = changed.groupBy(*self.key).agg(F.max_by(F.struct(*self.schema.names), _VERSION).alias("_row")).select("_row.*")
+        if len(changes) == 1:
+            latest = changed.select(*self.schema.names)
+        else:
+            latest = changed.groupBy(*self.key).agg(F.max_by(F.struct(*self.schema.names), _VERSION).alias("_row")).select("_row.*")
         return table.join(replicate_small(latest.select(*self.key)), self.key, "left_anti").unionByName(latest)
 
     def changes(self, version: int) -> DataFrame:
@@ -84,6 +88,8 @@ class ChangeTable:
             return False
         publish(changed.select(*self.schema.names).withColumn(_VERSION, F.lit(version).cast("long")), self._path("changes", version))
         base, changes = self._parts(version)
+        if len(changes) == 1:
+            return True
         rows = self.spark.read.parquet(*[self._path("changes", v) for v in changes]).count()
         if rows > self.compact_at * self.spark.read.schema(self.schema).parquet(self._path("base", base)).count():
             publish(self.read(version), self._path("base", version), self.partition_by)

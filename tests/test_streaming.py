@@ -225,3 +225,17 @@ def test_a_change_table_merges_compacts_and_ignores_replays(spark, tmp_path):
     assert sorted(p for p in os.listdir(table.root) if p.startswith("base")) == ["base=000000000000", "base=000000000003"]
     assert {r.v for r in table.read(1).where("k < 9").collect()} == {"v1", "old"}
     assert {r.k: r.v for r in table.read(2, keys=spark.createDataFrame([(4,), (50,), (999,)], "k long")).collect()} == {4: "v2", 50: "old"}
+
+
+def test_a_single_large_change_is_not_written_again(spark, tmp_path):
+    from labelspark.sources.changes import ChangeTable
+
+    rows = lambda n, v: spark.range(n).select(F.col("id").alias("k"), F.lit(v).alias("v"))
+    table = ChangeTable(spark, str(tmp_path / "table"), rows(1, "").schema, ["k"])
+    table.start(rows(10, "old"))
+    table.save(rows(100, "new"), 1)
+    assert sorted(p for p in os.listdir(table.root) if p.startswith("base")) == ["base=000000000000"]
+    assert _rows(table.read()) == [(k, "new") for k in range(100)]
+    table.save(rows(2, "newer"), 2)
+    assert sorted(p for p in os.listdir(table.root) if p.startswith("base")) == ["base=000000000000", "base=000000000002"]
+    assert _rows(table.read()) == [(k, "newer" if k < 2 else "new") for k in range(100)]
