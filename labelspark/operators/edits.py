@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelspark.functions.labels import annotator_id, encode_features
+from labelspark.operators.common import replicate_small
 from labelspark.operators.items import lookup_items
 from labelspark.project import Task
 
@@ -41,19 +42,12 @@ def known_task(tasks: Sequence[Task]):
     return F.col("task").isin(*[t.column for t in tasks]) if tasks else F.lit(False)
 
 
-def _with_reason(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    known = lookup_items(items, edits).withColumn("_known", F.lit(True))
-    reason = (
-        F.when(F.col("_known").isNull(), "unknown_item")
+def _reason(unknown_item: Column, tasks: Sequence[Task]) -> Column:
+    return (
+        F.when(unknown_item, "unknown_item")
         .when(~known_task(tasks), "unknown_task")
         .when(~label_rule(tasks), "unknown_label")
     )
-    return (
-        edits.join(known, "original_index", "left")
-        .withColumn("reason", reason)
-        .withColumn("annotator_id", annotator_id("user_email"))
-        .drop("_known")
-    )
 
 
 def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -65,16 +59,28 @@ def checked_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) ->
     edit are identical rows, so a plain distinct (hash aggregation on every
     column, combined map-side) collapses them into one.
     """
-    return _with_reason(edits.distinct(), items, tasks)
+    edits = edits.distinct()
+    known = lookup_items(items, edits).withColumn("_known", F.lit(True))
+    return (
+        edits.join(known, "original_index", "left")
+        .withColumn("reason", _reason(F.col("_known").isNull(), tasks))
+        .withColumn("annotator_id", annotator_id("user_email"))
+        .drop("_known")
+    )
 
 
 def quarantine_edits(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Edits that cannot be applied, each once, with every column and a reason.
 
-    Only the invalid edits, a small share, are deduplicated.
+    Only the invalid edits, a small share, are deduplicated. The edits are not
+    shuffled to meet the items: their distinct positions are, and the few that
+    name no item are copied to every task.
     """
-    bad = _with_reason(edits, items, tasks).where(F.col("reason").isNotNull())
-    return bad.select(*EDIT_COLUMNS, "reason").distinct()
+    positions = edits.select("original_index").distinct()
+    missing = positions.join(items.select("original_index"), "original_index", "left_anti").withColumn("_missing", F.lit(True))
+    unknown = F.col("_missing").isNotNull() | F.col("original_index").isNull()
+    checked = edits.join(replicate_small(missing), "original_index", "left").withColumn("reason", _reason(unknown, tasks))
+    return checked.where(F.col("reason").isNotNull()).select(*EDIT_COLUMNS, "reason").distinct()
 
 
 def _locally_valid(edits: DataFrame, tasks: Sequence[Task]) -> DataFrame:
@@ -190,17 +196,17 @@ def fold_edits(
     applied = [t.column for t in apply_tasks]
     scoped = edits.where(F.col("task").isin(*applied)) if applied else edits.limit(0)
     updates = row_updates(scoped, apply_tasks)
-    # One join with the edited items both drops edits of unknown items and
-    # fetches the columns a first touch copies.
     found = lookup_items(items, _locally_valid(scoped, apply_tasks), copy_columns)
-    item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in copy_columns])
-    updates = updates.join(item_cols, "original_index")
-    return combine_updates(labels, updates, tasks, applied, copy_columns)
+    return combine_updates(labels, updates, found, tasks, applied, copy_columns)
 
 
-def combine_updates(labels, updates, tasks, applied, copy_columns):
+def combine_updates(labels, updates, items, tasks, applied, copy_columns):
     """Merge per-row update structs into a label table (full outer join on the row key).
 
+    ``items`` holds the edited items with ``copy_columns``; updates of any other
+    item are dropped. It is joined last, so that an item's text is shuffled once
+    and not with the row of every annotator who labeled the item.
+
     An edited cell takes its new stored value; an unedited cell keeps the old
     one, null included; a row new to the table takes the item's copies and ''
     in every cell that was not edited.
@@ -209,8 +215,10 @@ def combine_updates(labels, updates, tasks, applied, copy_columns):
     # structs, which carry the task column names.
     old_cols = {c: f"_old_{c}" for c in labels.columns if c not in ROW}
     old = labels.select(*ROW, *[F.col(f"`{c}`").alias(a) for c, a in old_cols.items()], F.lit(True).alias("_old"))
-    joined = old.join(updates, ROW, "full_outer")
-    exists = F.col("_old").isNotNull()
+    found = items.select(F.col("original_index").alias("_item"), *[F.col(c).alias(f"_item_{c}") for c in copy_columns])
+    joined = old.join(updates.withColumn("_updated", F.lit(True)), ROW, "full_outer")
+    joined = joined.join(found, (F.col("original_index") == F.col("_item")) & F.col("_updated"), "left")
+    exists, known = F.col("_old").isNotNull(), F.col("_item").isNotNull()
     out = [F.col("annotator_id"), F.col("original_index")]
     for c in copy_columns:
         out.append(F.when(exists, F.col(f"_old_{c}")).otherwise(F.col(f"_item_{c}")).alias(c))
@@ -225,10 +233,10 @@ def combine_updates(labels, updates, tasks, applied, copy_columns):
                 if t.kind == "classification"
                 else encode_features(edited.getField("v"), t.labels)
             )
-            out.append(F.when(edited.isNotNull(), new_value).otherwise(previous).alias(t.column))
+            out.append(F.when(known & edited.isNotNull(), new_value).otherwise(previous).alias(t.column))
         else:
             out.append(previous.alias(t.column))
-    return joined.select(*out)
+    return joined.where(exists | known).select(*out)
 
 
 def edit_backlog(edits: DataFrame, items: DataFrame, tasks: Sequence[Task]) -> DataFrame:

@@ -129,14 +129,12 @@ class LabelStream:
         # record of what each batch changed) and read back from the files.
         flat = changed.select(*E.CELL, F.col("_w.value").alias("value"), "_w.edit_id", "_w.edited_at")
         path = SN.save_snapshot(flat, f"{self.root}/cells", version=version, partition_by=(), allow_empty=True)
-        updates = _row_updates_from_cells(spark.read.schema(flat.schema).parquet(path), self.tasks)
-        # Inner join: cells of items that do not exist are dropped here.
-        found = lookup_items(self.items, updates, self.copy_columns)
-        item_cols = found.select("original_index", *[F.col(c).alias(f"_item_{c}") for c in self.copy_columns])
-        updates = updates.join(item_cols, "original_index")
-        applied = [t.column for t in self.tasks]
-        before = table.read(version - 1, keys=updates)
-        table.save(E.combine_updates(before, updates, self.tasks, applied, self.copy_columns), version)
+        cells = spark.read.schema(flat.schema).parquet(path)
+        # Cells of items that do not exist are dropped here.
+        known = cells.join(lookup_items(self.items, cells), "original_index", "left_semi")
+        updates, applied = _row_updates_from_cells(known, self.tasks), [t.column for t in self.tasks]
+        found, before = lookup_items(self.items, cells, self.copy_columns), table.read(version - 1, keys=known)
+        table.save(E.combine_updates(before, updates, found, self.tasks, applied, self.copy_columns), version)
         self._update_reports(table, version)
 
     def _update_reports(self, table: ChangeTable, version: int) -> None:

@@ -176,6 +176,18 @@ def test_last_edit_wins_and_invalid_ignored(spark, tables):
     assert got[2].a_label == "None"
 
 
+def test_texts_are_joined_after_the_rows_have_met(spark, tables):
+    """An item's text must not be shuffled with the row of every annotator; a saved row outlives its item."""
+    labels, items, _ = tables
+    edits = _edits(spark, [(4, "a_label", "True"), (5, "a_label", "False"), (1, "a_label", "False")])
+    labels = labels.join(items, "original_index")
+    folded = E.fold_edits(labels, edits, items.where("original_index != 5"), TASKS)
+    joins = [line for line in folded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert "LeftOuter" in joins[0] and "FullOuter" in joins[1]
+    got = {r.original_index: (r.text, r.a_label) for r in folded.collect()}
+    assert (got[4], got[5][1], got[1][1]) == (("text 4", "True"), "True", "False")
+
+
 def test_apply_only_some_tasks(spark, tables):
     got = _fold(spark, tables, [(4, "topics_features", "news"), (0, "a_label", "False")], apply=[TASKS[0], TASKS[1]])
     assert 4 not in got
